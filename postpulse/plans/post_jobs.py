@@ -210,6 +210,7 @@ def _text_job(fn):
     def job(spark: SparkSession, tables_dir: str) -> DataFrame:
         return _distinct_tweets(spark, tables_dir).select("tweet", fn("tweet").alias("result"))
 
+    job.__name__ = f"{fn.__name__}_job"
     job.__doc__ = f"Distinct tweets with ``{fn.__name__}`` applied."
     return job
 
