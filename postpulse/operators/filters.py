@@ -31,8 +31,12 @@ SCORING_COLUMNS = ("date", "tweet", "language", "near")
 
 
 def language_is(lang: str = "en", col: str = "language") -> Column:
-    """Exact, case-sensitive equality; NULL fails."""
-    return F.coalesce(F.col(col) == F.lit(lang), F.lit(False))
+    """Exact, case-sensitive equality; NULL fails.
+
+    Predicates here are left NULL for NULL input: a filter drops such rows, and
+    an unwrapped comparison is what reaches the Parquet scan as a pushed filter.
+    """
+    return F.col(col) == F.lit(lang)
 
 
 def location_is_place(col: str = "near") -> Column:
@@ -42,16 +46,16 @@ def location_is_place(col: str = "near") -> Column:
     regular expression, is pushed into the Parquet scan.
     """
     c = F.col(col)
-    return F.coalesce((c >= F.lit("A")) & (c < F.lit("[")) & ~c.startswith("False"), F.lit(False))
+    return (c >= F.lit("A")) & (c < F.lit("[")) & ~c.startswith("False")
 
 
 def has_min_pieces(n: int = 3, col: str = "tweet") -> Column:
     """Raw text splits on single U+0020 spaces into at least ``n`` pieces."""
-    return F.coalesce(space_count(col) >= F.lit(n - 1), F.lit(False))
+    return space_count(col) >= F.lit(n - 1)
 
 
 def file_day_not_in(days: Sequence[str] = EXCLUDED_DAYS, path_col: str = "source_file") -> Column:
-    return ~F.coalesce(file_day_text(path_col).isin(*days), F.lit(False))
+    return ~file_day_text(path_col).isin(*days)
 
 
 def select_post_columns(df: DataFrame, columns: Sequence[str] = SCORING_COLUMNS) -> DataFrame:
@@ -73,7 +77,7 @@ def filter_min_tokens(df: DataFrame, n: int = 3, col: str = "tweet") -> DataFram
 
 def filter_valid_time(df: DataFrame, col: str = "time") -> DataFrame:
     """Drop adverts: rows whose time of day is not a valid H:M:S time."""
-    return df.where(F.coalesce(is_valid_time(col), F.lit(False)))
+    return df.where(is_valid_time(col))
 
 
 def exclude_dates(df: DataFrame, dates: Sequence[str] = EXCLUDED_DAYS, col: str = "date") -> DataFrame:
@@ -101,7 +105,7 @@ def standardize_posts(df: DataFrame, path_col: str = "source_file") -> DataFrame
 
 def filter_before(df: DataFrame, cutoff: str | _dt.datetime, col: str = "date") -> DataFrame:
     """Documents whose leading day at 00:00 UTC is strictly before ``cutoff``."""
-    return df.where(F.coalesce(day_midnight_before(leading_day(col), cutoff), F.lit(False)))
+    return df.where(day_midnight_before(leading_day(col), cutoff))
 
 
 def point_is_valid(location: str = "location", count: str = "count", date: str = "date") -> Column:
