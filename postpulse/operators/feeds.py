@@ -46,13 +46,15 @@ def pair_feeds(landing: DataFrame) -> DataFrame:
 
 def feed_overlap(landing: DataFrame) -> DataFrame:
     """Per country-day: rows, distinct posts, posts in both feeds, rows added by
-    duplicates. Two aggregation levels, both with map-side combine."""
+    duplicates. Three aggregation levels, each with map-side combine, so a hot
+    country-day is reduced before every shuffle."""
     rows = _country_day(landing)
     per_pair = rows.groupBy("country", "day", "id", "ffeed").agg(F.count(F.lit(1)).alias("r"))
     per_id = per_pair.groupBy("country", "day", "id").agg(
         F.sum("r").alias("r"),
         F.count(F.lit(1)).alias("pairs"),
-        F.count_distinct(F.when(F.col("ffeed").isin(*FEEDS), F.col("ffeed"))).alias("feeds"),
+        # (id, feed) pairs are already distinct here, so counting them counts feeds.
+        F.count_if(F.col("ffeed").isin(*FEEDS)).alias("feeds"),
     )
     return per_id.groupBy("country", "day").agg(
         F.sum("r").alias("rows"),

@@ -275,3 +275,65 @@ WHERE created_at >= TIMESTAMPTZ '2022-04-24 00:00:00+00' AND created_at < TIMEST
 """
 READ_GAZETTEER_SQL = "SELECT country, city_ascii FROM cities"
 READ_DOCUMENTS_SQL = "SELECT * FROM sentiment_docs WHERE scope = 'overall'"
+
+VALID_SCOPE_DOCS_SQL = f"""
+SELECT *, {DOC_DAY_SQL} AS day FROM sentiment_docs
+WHERE scope = 'overall' AND location IS NOT NULL AND count IS NOT NULL AND ({DOC_DAY_SQL}) IS NOT NULL
+"""
+
+DASHBOARD_VIEW_SQL = f"""
+WITH latest AS (
+  SELECT * FROM ({VALID_SCOPE_DOCS_SQL}) WHERE day < TIMESTAMP '2022-04-24 00:01:00'
+  QUALIFY row_number() OVER (PARTITION BY location, day ORDER BY written_at DESC, doc_id DESC) = 1
+)
+SELECT location, day AS date, strftime(day, '%d %b') AS label, coalesce(sentiment, 0.0) AS sentiment, count,
+       CAST(row_number() OVER (PARTITION BY location ORDER BY day) AS INTEGER) AS pos
+FROM latest
+"""
+
+AVAILABLE_DATES_SQL = f"""
+WITH d AS (SELECT DISTINCT day FROM ({VALID_SCOPE_DOCS_SQL}) WHERE day < TIMESTAMP '2022-04-24 00:01:00'),
+r AS (SELECT day FROM d WHERE day > (SELECT min(day) FROM d))
+SELECT day AS date, (SELECT min(day) FROM r) AS first_day, (SELECT max(day) FROM r) AS last_day FROM r
+"""
+
+SCORE_SENTIMENT_SQL = f"""
+WITH t AS (SELECT tweet, {CLEAN_TWEET_SQL} AS text FROM (SELECT DISTINCT tweet FROM landing_posts)),
+c AS (
+  SELECT tweet, text,
+    CAST(coalesce(len(list_filter(string_split(text, ' '), lambda x: x IN ('good', 'peace'))), 0) AS INTEGER) AS p,
+    CAST(coalesce(len(list_filter(string_split(text, ' '), lambda x: x IN ('bad', 'worthless', 'idiot', 'stupid'))), 0) AS INTEGER) AS n
+  FROM t
+)
+SELECT tweet, text, p, n, (p + 1)::DOUBLE / (p + n + 2) AS score FROM c
+"""
+
+NORMALIZE_TEXT_SQL = TEXT_FUNCTION_SQL.format(
+    expr=r"lower(replace(regexp_replace(tweet, '[^\p{L}\p{N}_]+', ' ', 'g'), chr(304), 'i' || chr(775)))"
+)
+
+FILTER_TOPIC_SQL = f"""
+SELECT id, location, date, text, topic FROM (
+  SELECT id, near AS location, {STRICT_DATE_SQL.format(c='date')} AS date, text, {TOPIC_SQL} AS topic
+  FROM (SELECT *, {CLEAN_TWEET_SQL} AS text FROM landing_posts)
+) WHERE topic = 1
+"""
+
+STANDARDIZED_POSTS_SQL = """
+SELECT id, regexp_extract(source_file, '^raw_tweets/([^/]*)/', 1) AS date, time, user_id, username, name, tweet,
+       language, hashtags, replies_count, retweets_count, likes_count, link,
+       regexp_extract(regexp_extract(source_file, '[^/]*$'), '^[^_]*_(.*)_[^_]*_tweets[.]csv$', 1) AS near,
+       regexp_extract(source_file, '^raw_tweets/[^/]*/([^/]*)/', 1) AS feed, source_file, collected_at
+FROM landing_posts
+"""
+
+COMBINE_BY_TOPIC_SQL = f"SELECT * FROM ({STANDARDIZED_POSTS_SQL}) WHERE feed = 'ukraine'"
+
+EXTRACT_SCORE_SQL = r"""
+SELECT annotation_id, post_id, CAST(i AS INTEGER) AS pos,
+       CASE WHEN regexp_full_match(v, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(v AS DOUBLE) END AS score
+FROM (
+  SELECT annotation_id, post_id, i, map_values(sentiment[i].metadata)[2] AS v
+  FROM post_annotations, LATERAL (SELECT unnest(generate_series(1, len(sentiment))) AS i)
+)
+"""
