@@ -14,17 +14,21 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.functions.text import clean_text
+from postpulse.functions.text import NOT_SPACE, clean_text
 from postpulse.operators.scoring import TransformerScorer
 
 CLASSES = ("negative", "neutral", "positive")
 POSITIVE_INDEX = CLASSES.index("positive")
 
 
+_EDGE_SPACE = r"^[\s\p{Z}\x1C-\x1F\x85]+|[\s\p{Z}\x1C-\x1F\x85]+$"
+
+
 def usable_labels(labels: DataFrame) -> DataFrame:
-    """Rows with a known class (trimmed, lower-cased) and non-blank text."""
-    label = F.lower(F.trim(F.col("label")))
-    return labels.where(label.isin(*CLASSES) & F.col("text").isNotNull() & (F.trim("text") != "")).select(
+    """Rows with a known class (white space trimmed, lower-cased) and text that
+    holds at least one non-whitespace character."""
+    label = F.lower(F.regexp_replace(F.col("label"), _EDGE_SPACE, ""))
+    return labels.where(label.isin(*CLASSES) & F.col("text").rlike(NOT_SPACE)).select(
         "label_id", "text", label.alias("label")
     )
 

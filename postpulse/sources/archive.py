@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from postpulse.functions.paths import file_country, file_day
 from postpulse.operators.filters import EXCLUDED_DAYS, file_day_not_in
 from postpulse.schemas import LANDING_SCHEMA
+from postpulse.sources.files import replace_partitions
 
 
 def archive_rows(landing: DataFrame, excluded_days: Sequence[str] = EXCLUDED_DAYS) -> DataFrame:
@@ -30,13 +31,8 @@ def archive_raw(
     """Store both raw feeds of each country-day; rewriting a country-day replaces
     only that partition (dynamic partition overwrite)."""
     rows = archive_rows(landing, excluded_days).hint("rebalance", "day", "country")
-    (
-        rows.write.format(fmt)
-        .mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day", "country")
-        .save(path)
-    )
+    writer = replace_partitions(rows.write.format(fmt), landing.sparkSession, path)
+    writer.partitionBy("day", "country").save(path)
 
 
 def read_archive(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

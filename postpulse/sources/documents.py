@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postpulse.operators.scoring import SCOPES
+from postpulse.sources.files import replace_partitions
 
 FILE_FORMATS = ("json", "parquet")
 COLLECTION_ALIASES = {"sentiments": "overall"}
@@ -55,7 +56,7 @@ def write_documents(results: DataFrame, target: str, mode: str = "replace_dates"
         elif mode == "append":
             writer = writer.mode("append")
         elif mode == "replace_dates":
-            writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            writer = replace_partitions(writer, results.sparkSession, target)
         else:
             raise ValueError(f"unknown mode {mode!r}")
         writer.partitionBy("collection", "day").save(target)

@@ -34,3 +34,16 @@ def test_pretrained_scoring_shape(spark, sf0001):
     out = M.pretrained_sentiment_scoring_job(spark, sf0001)
     assert out.columns == ["location", "date", "sentiment", "count"]
     assert out.count() == P.daily_sentiment_job(spark, sf0001).count()
+
+
+def test_usable_labels(spark):
+    from postpulse.plans.model import usable_labels
+
+    # Made-up labelled texts for the test.
+    df = spark.createDataFrame(
+        [(1, "fine day", " Positive"), (2, "bad", "negative\t"), (3, " \t　", "neutral"), (4, None, "neutral"),
+         (5, "ok", None), (6, "ok", "mixed"), (7, "x", "NEUTRAL")],
+        "label_id long, text string, label string",
+    )
+    got = {r["label_id"]: r["label"] for r in usable_labels(df).collect()}
+    assert got == {1: "positive", 2: "negative", 7: "neutral"}
