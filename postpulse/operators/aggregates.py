@@ -236,3 +236,33 @@ def document_days(docs: DataFrame) -> DataFrame:
 
 def parse_dates(df: DataFrame, col: str = "date") -> DataFrame:
     return df.select(col).distinct().select(col, parse_post_date(col).alias("day"))
+
+
+def daily_sentiment_change(daily: DataFrame) -> DataFrame:
+    """Each location's daily mean next to its previous dated day: ``prev_date``,
+    ``prev_sentiment`` and ``change`` (NULL on a location's first day).
+
+    A location's window holds one row per calendar day, so it stays small
+    however many posts were scored.
+    """
+    w = Window.partitionBy("location").orderBy("date")
+    dated = daily.where(F.col("date").isNotNull())
+    return dated.select(
+        "location",
+        "date",
+        "sentiment",
+        "count",
+        F.lag("date").over(w).alias("prev_date"),
+        F.lag("sentiment").over(w).alias("prev_sentiment"),
+    ).withColumn("change", F.col("sentiment") - F.col("prev_sentiment"))
+
+
+def topic_share_daily(topic_counts: DataFrame) -> DataFrame:
+    """Share of each location-day's scored posts in topic 1 and topic 2."""
+    return topic_counts.select(
+        "location",
+        "date",
+        "total",
+        (F.col("n1") / F.col("total")).alias("share_ukraine"),
+        (F.col("n2") / F.col("total")).alias("share_russia"),
+    )

@@ -229,3 +229,11 @@ def assign_topic_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parse_post_date_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.parse_dates(_landing(spark, tables_dir), "date")
+
+
+def daily_sentiment_change_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.daily_sentiment_change(daily_sentiment_job(spark, tables_dir))
+
+
+def topic_share_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.topic_share_daily(topic_counts_daily_job(spark, tables_dir))

@@ -337,3 +337,17 @@ FROM (
   FROM post_annotations, LATERAL (SELECT unnest(generate_series(1, len(sentiment))) AS i)
 )
 """
+
+DAILY_SENTIMENT_CHANGE_SQL = f"""
+WITH d AS ({DAILY_SENTIMENT_SQL})
+SELECT location, date, sentiment, count,
+       lag(date) OVER (PARTITION BY location ORDER BY date) AS prev_date,
+       lag(sentiment) OVER (PARTITION BY location ORDER BY date) AS prev_sentiment,
+       sentiment - lag(sentiment) OVER (PARTITION BY location ORDER BY date) AS change
+FROM d WHERE date IS NOT NULL
+"""
+
+TOPIC_SHARE_DAILY_SQL = f"""
+WITH c AS ({TOPIC_COUNTS_DAILY_SQL})
+SELECT location, date, total, n1 / total AS share_ukraine, n2 / total AS share_russia FROM c
+"""
