@@ -118,6 +118,11 @@ class TransformerScorer:
         return out.select(*[F.col(c) for c in original], score.alias("score"))
 
 
+def score_sentiment(df: DataFrame, scorer=None, text_col: str = "text") -> DataFrame:
+    """Add ``score`` from cleaned text with any scorer (default: the lexicon)."""
+    return (scorer or LexiconScorer())(df, text_col)
+
+
 def scored_posts(
     landing: DataFrame,
     scorer=None,
@@ -140,7 +145,7 @@ def scored_posts(
         *[F.col(c) for c in extra_columns],
     )
     rows = annotate_text(rows, "tweet", ukraine_words, russia_words).drop("tweet")
-    return scorer(rows)
+    return score_sentiment(rows, scorer)
 
 
 def scope_rows(scored: DataFrame) -> DataFrame:

@@ -351,3 +351,32 @@ TOPIC_SHARE_DAILY_SQL = f"""
 WITH c AS ({TOPIC_COUNTS_DAILY_SQL})
 SELECT location, date, total, n1 / total AS share_ukraine, n2 / total AS share_russia FROM c
 """
+
+ANNOTATION_DAILY_SENTIMENT_SQL = rf"""
+WITH latest AS (
+  SELECT * FROM post_annotations
+  QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY annotated_at DESC, annotation_id DESC) = 1
+),
+elems AS (
+  SELECT post_id, map_values(sentiment[i].metadata)[2] AS v
+  FROM latest, LATERAL (SELECT unnest(generate_series(1, len(sentiment))) AS i)
+),
+scores AS (
+  SELECT post_id,
+         CASE WHEN regexp_full_match(v, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(v AS DOUBLE) END AS score
+  FROM elems
+),
+posts AS (
+  SELECT id, near AS location, {STRICT_DATE_SQL.format(c='date')} AS date, {CLEAN_TWEET_SQL} AS text
+  FROM landing_posts WHERE {KEPT_SQL}
+),
+scored AS (
+  SELECT p.location, p.date, {TOPIC_SQL} AS topic, s.score FROM posts p JOIN scores s ON p.id = s.post_id
+),
+scoped AS (
+  SELECT 'overall' AS scope, * FROM scored
+  UNION ALL SELECT 'ukraine', * FROM scored WHERE topic = 1
+  UNION ALL SELECT 'russia', * FROM scored WHERE topic = 2
+)
+SELECT scope, location, date, avg(score) AS sentiment, count(*) AS count FROM scoped GROUP BY scope, location, date
+"""

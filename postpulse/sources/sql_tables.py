@@ -39,3 +39,14 @@ def read_sql_table(spark: SparkSession, table: str, jdbc_url: str | None = None,
     if jdbc_url:
         return spark.read.jdbc(jdbc_url, table, properties=properties or {})
     return spark.table(table)
+
+
+def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "overwrite", properties: dict | None = None,
+               column_types: str = DEFAULT_COLUMN_TYPES) -> None:
+    """Write a result table through JDBC."""
+    write_sql_table(df, table, mode, jdbc_url=url, properties=properties, column_types=column_types)
+
+
+def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None = None) -> DataFrame:
+    """Read a result table back through JDBC; filters on it are pushed into the database."""
+    return read_sql_table(spark, table, jdbc_url=url, properties=properties)
