@@ -1,10 +1,10 @@
 """Keyword search over located posts, city by city and day by day.
 
-The reference searched a remote service once per city and keyword. Here the
-same selection is one distributed job: posts of the day are joined to the
-(size-checked, broadcast) gazetteer on the exact city name, and each post is
-tested against the short keyword list in a single expression. Only hits are
-emitted; no post x keyword grid is materialised.
+The searches for every city and keyword of a day run as one distributed job:
+posts of the day are joined to the (size-checked, broadcast) gazetteer on the
+exact city name, and each post is tested against the short keyword list in a
+single expression. Only hits are emitted; no post x keyword grid is
+materialised.
 """
 
 from __future__ import annotations

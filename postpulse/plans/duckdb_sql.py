@@ -1,8 +1,8 @@
-"""DuckDB statements that state what the table-level jobs return.
+"""DuckDB statements of what the table-level jobs return.
 
-They serve as independent checks of the Spark plans: each one is written
-directly from the definition of its result, over the input tables registered
-as views under their own names. Patterns are the same as the Spark ones.
+They are independent checks of the Spark plans: each one is written directly
+from the definition of its result, over the input tables registered as views
+under their own names. Patterns are the same as the Spark ones.
 """
 
 from __future__ import annotations

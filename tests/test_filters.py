@@ -79,6 +79,7 @@ def test_cutoff_keeps_picked_day(spark):
 
 
 def test_validate_points(spark):
+    # Made-up result documents for the test.
     docs = spark.createDataFrame(
         [("A", "2022-04-24", None, 3), ("B", "2022-04-24", 0.5, None), (None, "2022-04-24", 0.5, 1),
          ("C", "", 0.5, 1), ("D", "2022-04-24T01:00", 0.5, 0)],

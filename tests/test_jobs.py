@@ -54,6 +54,7 @@ def test_dedup_keep_last_idempotent(spark, tables):
 
 
 def test_dedup_keep_last_picks_latest(spark):
+    # Made-up landing rows for the test.
     data = [("f", "p/1", 1, "2022-04-24 10:00:00"), ("f", "p/1", 5, "2022-04-24 10:00:00"),
             ("f", "p/1", 9, "2022-04-24 09:00:00"), ("f", None, 2, "2022-04-24 10:00:00"),
             ("f", None, None, "2022-04-24 11:00:00"), ("g", "p/1", 0, "2022-04-24 08:00:00")]
@@ -167,6 +168,7 @@ def test_response_round_trip(spark, tables):
 
 
 def test_parse_response_integer_counts(spark):
+    # Made-up response bodies for the test, some deliberately malformed.
     body = ('{"documentResponse":[{"location":"A","date":"2022-04-24","sentiment":0.5,"count":3},'
             '{"location":"B","count":"4"},{"location":"C","count":4.5,"sentiment":null},{"x":1}]}')
     df = spark.createDataFrame(
@@ -180,6 +182,7 @@ def test_parse_response_integer_counts(spark):
 
 
 def test_extract_score_cases(spark):
+    # Made-up model annotations for the test.
     elem = "array<struct<annotator_type:string,begin:int,end:int,result:string,metadata:map<string,string>>>"
     df = spark.sql(
         "SELECT 1L AS annotation_id, 10L AS post_id, array("
@@ -203,6 +206,7 @@ def test_extract_score_cases(spark):
 
 
 def test_country_series_order_and_empty(spark):
+    # Made-up result documents for the test.
     docs = spark.createDataFrame(
         [("d1", "overall", "A", "2022-04-23", 0.4, 1), ("d2", "overall", "A", "2022-04-23", None, 1),
          ("d3", "overall", "A", "2022-04-22T05:00", 0.9, 2), ("d4", "overall", "B", "2022-04-30", 0.1, 1),
@@ -217,6 +221,7 @@ def test_country_series_order_and_empty(spark):
 
 
 def test_dashboard_view_picks_latest_and_ranks(spark):
+    # Made-up result documents for the test, one with a malformed date.
     docs = spark.createDataFrame(
         [("d1", "overall", "A", "2022-04-23", 0.4, 1, "2022-05-01 00:00:00"),
          ("d2", "overall", "A", "2022-04-23", None, 5, "2022-05-02 00:00:00"),

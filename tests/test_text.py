@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from postpulse.functions import text as T
 from postpulse.operators.scoring import LexiconScorer, annotate_text
 
+# Made-up post texts for the test.
 CLEANING_CASES = [
     ("Stand with #Ukraine! https://t.example/a", "stand with ukraine ", 1),
     ("@russia_fan Peace NOW", " peace now", 0),
@@ -46,6 +47,7 @@ def test_corrected_keywords(spark):
     assert df.collect()[0]["t"] == 1
 
 
+# Made-up post texts for the test.
 @pytest.mark.parametrize(
     "fn,raw,expected",
     [
