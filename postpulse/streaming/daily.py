@@ -2,11 +2,15 @@
 
 The stream keeps, per scope, location and day, the running score sum and post
 count in the state store (checkpointed, so a restart neither loses nor
-double-counts rows). Each micro-batch emits the keys it touched (update mode);
-the sink rewrites only the day partitions of the result table that those keys
-fall in. Late rows -- dated days before they arrive -- simply update their own
-day. Sums and counts are absolute state values, so replaying a batch after a
-failure writes the same rows again.
+double-counts rows). Each micro-batch emits the keys it touched (update mode)
+with their new absolute values, and the sink writes them into the batch's own
+epoch folder of the result table. The current result is, per key, the row of
+the latest epoch: a late row -- dated days before it arrives -- simply gives
+its own day a newer row.
+
+A failure at any point is harmless: a batch that did not commit is replayed
+and rewrites its epoch folder with the same rows, and no earlier epoch is ever
+touched.
 """
 
 from __future__ import annotations
@@ -15,17 +19,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from postpulse.operators.dedup import keep_first
 from postpulse.operators.scoring import scope_rows, scored_posts
 from postpulse.schemas import LANDING_SCHEMA
-from postpulse.session import reliable_checkpoint
 
 STATE_SCHEMA = T.StructType(
     [
         T.StructField("scope", T.StringType()),
         T.StructField("location", T.StringType()),
+        T.StructField("date", T.DateType()),
         T.StructField("score_sum", T.DoubleType()),
         T.StructField("count", T.LongType()),
-        T.StructField("date", T.DateType()),
     ]
 )
 
@@ -37,45 +41,10 @@ def running_daily_sums(stream: DataFrame, scorer=None) -> DataFrame:
     )
 
 
-def _read_results(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(STATE_SCHEMA).parquet(path)
-    except Exception:  # the table does not exist before the first batch
-        return None
-
-
-def _null_safe_keys(left: DataFrame, right: DataFrame, keys) -> F.Column:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
-def upsert_daily_sums(batch: DataFrame, result_path: str) -> None:
-    """Replace the touched keys in the touched day partitions of the result table.
-
-    Keys match null-safely: rows without a parseable date form one day of
-    their own.
-    """
-    spark = batch.sparkSession
+def write_epoch(batch: DataFrame, epoch_id: int, result_path: str) -> None:
+    """Store one micro-batch's updated keys in its own epoch folder."""
     updates = batch.select(*STATE_SCHEMA.fieldNames())
-    existing = _read_results(spark, result_path)
-    if existing is not None:
-        days = updates.select("date").distinct()
-        in_days = existing.join(days, _null_safe_keys(existing, days, ["date"]), "left_semi")
-        keys = updates.select("scope", "location", "date")
-        keep = in_days.join(keys, _null_safe_keys(in_days, keys, ["scope", "location", "date"]), "left_anti")
-        # Cut the read of the result table before overwriting its partitions.
-        merged = reliable_checkpoint(keep.unionByName(updates))
-    else:
-        merged = updates
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("date")
-        .parquet(result_path)
-    )
+    updates.write.mode("overwrite").parquet(f"{result_path}/epoch={epoch_id}")
 
 
 def start_daily_stream(
@@ -95,15 +64,22 @@ def start_daily_stream(
         running_daily_sums(stream, scorer)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(lambda df, _epoch: upsert_daily_sums(df, result_path))
+        .foreachBatch(lambda df, epoch: write_epoch(df, epoch, result_path))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
+def current_daily_sums(spark: SparkSession, result_path: str) -> DataFrame:
+    """Per scope, location and day, the row of the latest epoch."""
+    schema = T.StructType(STATE_SCHEMA.fields + [T.StructField("epoch", T.LongType())])
+    epochs = spark.read.schema(schema).parquet(result_path)
+    return keep_first(epochs, ["scope", "location", "date"], [F.col("epoch").desc()]).drop("epoch")
+
+
 def read_daily_results(spark: SparkSession, result_path: str) -> DataFrame:
-    """The streamed result table as ``scope, location, date, sentiment, count``."""
-    t = spark.read.schema(STATE_SCHEMA).parquet(result_path)
+    """The streamed results as ``scope, location, date, sentiment, count``."""
+    t = current_daily_sums(spark, result_path)
     return t.select(
         "scope", "location", "date", (F.col("score_sum") / F.col("count")).alias("sentiment"), "count"
     )

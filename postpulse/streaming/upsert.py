@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from postpulse.operators.dedup import newest_post_copies
 from postpulse.session import reliable_checkpoint
+from postpulse.sources.files import path_exists
 
 DEFAULT_BUCKETS = 64
 
@@ -28,10 +29,11 @@ def merge_newest(batch: DataFrame, target_path: str, buckets: int = DEFAULT_BUCK
     touched = [r[0] for r in best.select("bucket").distinct().collect()]  # at most `buckets` values
     if not touched:
         return
-    try:
+    if path_exists(spark, target_path):
         existing = spark.read.schema(best.schema).parquet(target_path).where(F.col("bucket").isin(*touched))
+        # Cut the read of the target before its buckets are overwritten.
         merged = reliable_checkpoint(newest_post_copies(existing.unionByName(best)))
-    except Exception:  # no target table before the first batch
+    else:
         merged = best
     (
         merged.write.mode("overwrite")
