@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import InheritableThread
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -72,12 +73,29 @@ def run_daily_sentiment(
     """Archive the raw feeds, report country-days missing a feed, score, and
     publish the overall, ukraine and russia collections.
 
-    Re-running a day replaces that day's archive partitions and documents only.
+    The archive does not feed the other steps, so it is written from a second
+    thread: its many partition files are committed by the driver while the
+    executors score and publish. Re-running a day replaces that day's archive
+    partitions and documents only.
     """
     run = DailyRun(root, None)
-    archive_raw(landing, run.archive_path, archive_format)
-    pair_feeds(landing).where(F.col("status") != "both").write.mode("overwrite").parquet(run.gaps_path)
-    results = stage(daily_results(landing, scorer, ukraine_words, russia_words), f"{root}/results")
-    write_documents(results, documents_target or run.documents_path, mode=publish_mode, fmt=documents_format)
+    failure: list[BaseException] = []
+
+    def archive() -> None:
+        try:
+            archive_raw(landing, run.archive_path, archive_format)
+        except BaseException as exc:  # re-raised in the calling thread below
+            failure.append(exc)
+
+    archiver = InheritableThread(target=archive, name="postpulse-archive")
+    archiver.start()
+    try:
+        pair_feeds(landing).where(F.col("status") != "both").write.mode("overwrite").parquet(run.gaps_path)
+        results = stage(daily_results(landing, scorer, ukraine_words, russia_words), f"{root}/results")
+        write_documents(results, documents_target or run.documents_path, mode=publish_mode, fmt=documents_format)
+    finally:
+        archiver.join()
+    if failure:
+        raise failure[0]
     run.results = results
     return run
