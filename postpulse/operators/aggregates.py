@@ -266,3 +266,30 @@ def topic_share_daily(topic_counts: DataFrame) -> DataFrame:
         (F.col("n1") / F.col("total")).alias("share_ukraine"),
         (F.col("n2") / F.col("total")).alias("share_russia"),
     )
+
+
+def weekly_sentiment(scored: DataFrame) -> DataFrame:
+    """Mean score and post count per location and ISO week (``week`` = its Monday);
+    posts without a date are left out."""
+    week = F.date_trunc("week", F.col("date")).cast("date")
+    return (
+        scored.where(F.col("date").isNotNull())
+        .groupBy("location", week.alias("week"))
+        .agg(F.avg("score").alias("sentiment"), F.count(F.lit(1)).alias("count"))
+    )
+
+
+def feed_sentiment_gap(by_topic: DataFrame) -> DataFrame:
+    """Per location and day with both topic scopes: the two means and their
+    difference (ukraine minus russia)."""
+    t = F.col("topic")
+    both = by_topic.groupBy("location", "date").agg(
+        F.max(F.when(t == 1, F.col("sentiment"))).alias("ukraine_sentiment"),
+        F.max(F.when(t == 2, F.col("sentiment"))).alias("russia_sentiment"),
+        F.count_if(t.isin(1, 2)).alias("_scopes"),
+    )
+    return (
+        both.where(F.col("_scopes") == 2)
+        .drop("_scopes")
+        .withColumn("gap", F.col("ukraine_sentiment") - F.col("russia_sentiment"))
+    )

@@ -380,3 +380,17 @@ scoped AS (
 )
 SELECT scope, location, date, avg(score) AS sentiment, count(*) AS count FROM scoped GROUP BY scope, location, date
 """
+
+WEEKLY_SENTIMENT_SQL = f"""
+WITH {SCORED_POSTS_CTE}
+SELECT location, CAST(date_trunc('week', date) AS DATE) AS week, avg(score) AS sentiment, count(*) AS count
+FROM scored WHERE date IS NOT NULL GROUP BY location, CAST(date_trunc('week', date) AS DATE)
+"""
+
+FEED_SENTIMENT_GAP_SQL = f"""
+WITH t AS ({DAILY_SENTIMENT_BY_TOPIC_SQL})
+SELECT u.location, u.date, u.sentiment AS ukraine_sentiment, r.sentiment AS russia_sentiment,
+       u.sentiment - r.sentiment AS gap
+FROM t u JOIN t r ON u.location = r.location AND u.date IS NOT DISTINCT FROM r.date
+WHERE u.topic = 1 AND r.topic = 2
+"""

@@ -237,3 +237,11 @@ def daily_sentiment_change_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 def topic_share_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.topic_share_daily(topic_counts_daily_job(spark, tables_dir))
+
+
+def weekly_sentiment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.weekly_sentiment(_scored(spark, tables_dir))
+
+
+def feed_sentiment_gap_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.feed_sentiment_gap(daily_sentiment_by_topic_job(spark, tables_dir))
