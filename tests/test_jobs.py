@@ -141,6 +141,18 @@ def test_approx_quantiles_rank_bounds(spark, tables):
         assert got[loc]["p50"] <= got[loc]["p90"]
 
 
+def test_combine_daily_matches_period(spark, tables):
+    from postpulse.operators.aggregates import combine_daily
+
+    daily = P.daily_sentiment_job(spark, tables).where(F.col("date").between("2022-03-01", "2022-03-31"))
+    combined = {r["location"]: r for r in combine_daily(daily).collect()}
+    period = {r["location"]: r for r in P.period_sentiment_job(spark, tables).collect()}
+    assert set(combined) == set(period)
+    for loc, r in period.items():
+        assert combined[loc]["count"] == r["count"]
+        assert combined[loc]["sentiment"] == pytest.approx(r["sentiment"])
+
+
 def test_period_law(spark, tables):
     period = {r["location"]: r for r in P.period_sentiment_job(spark, tables).collect()}
     daily = P.daily_sentiment_job(spark, tables).where(F.col("date").between("2022-03-01", "2022-03-31"))
