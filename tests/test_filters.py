@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from postpulse.functions.dates import date_label, document_day, parse_post_date
 from postpulse.operators import filters as P
