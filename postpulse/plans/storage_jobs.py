@@ -21,6 +21,7 @@ from postpulse.session import Tables, run_folder
 from postpulse.sources.archive import archive_raw, read_archive
 from postpulse.sources.csv_files import read_written_landing, write_landing
 from postpulse.sources.documents import documents_as_results, read_documents, write_documents
+from postpulse.sources.files import path_exists
 from postpulse.sources.sql_tables import read_sql_table, write_sql_table
 
 
@@ -115,28 +116,50 @@ def result_history_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return merged
 
 
-def pending_landing(landing: DataFrame, manifest: DataFrame, docs: DataFrame) -> DataFrame:
-    """Landing rows of manifest country-days that have no stored overall result."""
+def pending_landing(
+    landing: DataFrame, manifest: DataFrame, docs: DataFrame, finished: DataFrame | None = None
+) -> DataFrame:
+    """Landing rows of manifest country-days that have neither a stored overall
+    result nor an entry in ``finished`` (``country``, ``day`` text)."""
     listed = restrict_to_manifest(landing, manifest)
     stored = (
         docs.where(F.col("scope") == "overall")
         .select(F.col("location").alias("_c"), F.substring("date", 1, 10).alias("_d"))
         .where(F.col("_c").isNotNull() & F.col("_d").isNotNull())
-        .distinct()
     )
+    if finished is not None:
+        stored = stored.unionByName(finished.select(F.col("country").alias("_c"), F.col("day").alias("_d")))
     p = F.col("source_file")
     return listed.join(
-        stored, (file_country(p) == F.col("_c")) & (file_day_text(p) == F.col("_d")), "left_anti"
+        stored.distinct(), (file_country(p) == F.col("_c")) & (file_day_text(p) == F.col("_d")), "left_anti"
     )
 
 
+def run_scoring_restart(
+    landing: DataFrame, manifest: DataFrame, docs: DataFrame, root: str, finished_path: str | None = None
+) -> DataFrame:
+    """Score only pending country-days, append their documents, and record the
+    scored country-days in ``finished_path`` so that a later restart skips them
+    even before their documents are visible."""
+    spark = landing.sparkSession
+    finished_path = finished_path or f"{root}/finished_country_days"
+    finished = (
+        spark.read.schema("country string, day string").parquet(finished_path)
+        if path_exists(spark, finished_path)
+        else None
+    )
+    pending = stage(pending_landing(landing, manifest, docs, finished), f"{root}/pending")
+    run = run_daily_sentiment(pending, f"{root}/run", publish_mode="append")
+    p = F.col("source_file")
+    pending.select(file_country(p).alias("country"), file_day_text(p).alias("day")).distinct().write.mode(
+        "append"
+    ).parquet(finished_path)
+    return run.results
+
+
 def scoring_restart_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score only the pending country-days and append their documents."""
     t = Tables(spark, tables_dir)
-    root = run_folder(spark, "scoring_restart")
-    run = run_daily_sentiment(
-        pending_landing(t.landing_posts, t.country_manifest, t.sentiment_docs), root, publish_mode="append"
+    return run_scoring_restart(
+        t.landing_posts, t.country_manifest, t.sentiment_docs, run_folder(spark, "scoring_restart")
     )
-    done = run.results.select("location", "date").distinct()
-    done.write.mode("append").parquet(f"{root}/finished_country_days")
-    return run.results

@@ -333,3 +333,16 @@ def test_scoring_restart_skips_stored(spark, sf0001):
     pending = {(r["c"], r["d"]) for r in listed} - stored
     assert pending, "the test data should leave some country-days pending"
     assert new.count() > 0
+
+
+def test_scoring_restart_skips_recorded(spark, sf0001):
+    from postpulse.session import run_folder
+
+    t = Tables(spark, sf0001)
+    root = run_folder(spark, "restart_twice")
+    first = S.run_scoring_restart(t.landing_posts, t.country_manifest, t.sentiment_docs, f"{root}/a",
+                                  finished_path=f"{root}/finished")
+    assert first.count() > 0
+    again = S.run_scoring_restart(t.landing_posts, t.country_manifest, t.sentiment_docs, f"{root}/b",
+                                  finished_path=f"{root}/finished")
+    assert again.count() == 0
