@@ -78,4 +78,7 @@ def day_midnight_before(day: Column, cutoff: str | _dt.datetime) -> Column:
     t = _dt.datetime.fromisoformat(cutoff) if isinstance(cutoff, str) else cutoff
     if t.tzinfo is not None:
         t = t.astimezone(_dt.timezone.utc).replace(tzinfo=None)
-    return day.cast("timestamp_ntz") < F.lit(t).cast("timestamp_ntz")
+    # Text cast to TIMESTAMP_NTZ is zone-free; a datetime literal would be read
+    # as an instant in the local zone first.
+    wall_clock = F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz")
+    return day.cast("timestamp_ntz") < wall_clock
