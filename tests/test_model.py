@@ -6,10 +6,10 @@ from postpulse.plans import model_jobs as M
 from postpulse.plans import post_jobs as P
 
 
-def test_classifier_quality(spark, request):
-    import os
+def test_classifier_quality(spark):
+    from tests.conftest import data_root
 
-    tables = f"{os.environ['TEST_DATA_DIR'].rstrip('/')}/sf0.1"
+    tables = f"{data_root()}/sf0.1"
     held = M.train_sentiment_model_job(spark, tables).cache()
     n = held.count()
     assert n >= 400
