@@ -16,15 +16,19 @@ from pyspark.sql import functions as F
 from postpulse.llm.subwords import classify, train
 
 
-def domain_posteriors(docs: DataFrame, labels: DataFrame, domains: list[str]) -> DataFrame:
-    """``docs`` with ``shares``, an array of domain probabilities, and ``n_words``.
+def domain_posteriors(docs: DataFrame, labels: DataFrame, domains: list[str], folder: str) -> DataFrame:
+    """Each row of ``docs`` as ``doc``, with ``shares``, its domain probabilities, and ``n_words``.
 
     ``labels`` holds doc_id and the name of a ``domain``; other names are left out.
+    The result is kept in ``folder``, as every step of the fit reads its numbers.
     """
     number = F.array_position(F.array(*map(F.lit, domains)), F.col("domain")) - 1
     known = labels.filter(F.col("domain").isin(domains)).select("doc_id", number.cast("int").alias("label"))
-    found = classify(docs.sparkSession, F.col("text"), train(docs, known, len(domains)))
-    return docs.withColumn("found", found).select("*", F.col("found.probabilities").alias("shares"), "found.n_words").drop("found")
+    found = classify(docs.sparkSession, F.col("doc.text"), train(docs, known, len(domains)))
+    rows = docs.select(F.struct(*docs.columns).alias("doc")).withColumn("found", found)
+    path = f"{folder}/posteriors.parquet"
+    rows.select("doc", F.col("found.probabilities").alias("shares"), "found.n_words").write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
 
 
 def rate(gaps: list[list[float]], keep: float, least: float, most: float) -> Column:
@@ -68,12 +72,6 @@ def fit_rates(
     return rate(gaps, keep, least, most)
 
 
-def stored_posteriors(docs: DataFrame, labels: DataFrame, domains: list[str], folder: str) -> DataFrame:
-    path = f"{folder}/posteriors.parquet"
-    domain_posteriors(docs, labels, domains).write.parquet(path)
-    return docs.sparkSession.read.parquet(path)
-
-
 def mixing_rates(
     docs: DataFrame, labels: DataFrame, targets: dict[str, float], folder: str, least: float = 0.0, most: float = 8.0
 ) -> DataFrame:
@@ -82,22 +80,23 @@ def mixing_rates(
     Every row stays, repeated ones too. A null or empty text has no words, and its
     rate follows from its shares like any other.
     """
-    short = docs.select("doc_id", "text")
-    found = stored_posteriors(short, labels, list(targets), folder).drop("text")
-    return found.withColumn("rate", fit_rates(found, list(targets.values()), least, most))
+    found = domain_posteriors(docs.select("doc_id", "text"), labels, list(targets), folder)
+    rates = fit_rates(found, list(targets.values()), least, most)
+    return found.select("doc.doc_id", "shares", "n_words", rates.alias("rate"))
 
 
-def repeat_by_rate(docs: DataFrame, rate: Column, seed: int = 7) -> DataFrame:
-    """Each row as often as its rate says; what is over a whole number is the chance of one more.
+def repeat_by_rate(posteriors: DataFrame, rate: Column, seed: int = 7) -> DataFrame:
+    """Each ``doc`` as often as its rate says; what is over a whole number is the chance of one more.
 
     The chance is drawn from a hash of the row's doc_id and text.
     """
-    chance = F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(1 << 20)) / F.lit(1 << 20)
-    copies = (F.floor(rate) + (chance < rate - F.floor(rate)).cast("int")).cast("int")
-    return docs.withColumn("_copies", F.array_repeat(F.lit(0), copies)).withColumn("_copies", F.explode("_copies")).drop("_copies")
+    rated = posteriors.select("doc", rate.alias("rate"))
+    chance = F.pmod(F.xxhash64("doc.doc_id", "doc.text", F.lit(seed)), F.lit(1 << 20)) / F.lit(1 << 20)
+    copies = F.floor("rate") + (chance < F.col("rate") - F.floor("rate")).cast("int")
+    return rated.select("doc", F.explode(F.array_repeat(F.lit(0), copies.cast("int")))).select("doc")
 
 
 def mix(docs: DataFrame, labels: DataFrame, targets: dict[str, float], folder: str, least: float = 0.0, most: float = 8.0) -> DataFrame:
     """``docs`` repeated or thinned out by their rates; with ``most`` at 1 no row is repeated."""
-    found = stored_posteriors(docs, labels, list(targets), folder)
-    return repeat_by_rate(found, fit_rates(found, list(targets.values()), least, most)).select(*docs.columns)
+    found = domain_posteriors(docs, labels, list(targets), folder)
+    return repeat_by_rate(found, fit_rates(found, list(targets.values()), least, most)).select("doc.*")
