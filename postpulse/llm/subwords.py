@@ -10,9 +10,7 @@ distinct word.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -62,7 +60,6 @@ class SubwordClassifier:
 
     def __init__(self, weights: np.ndarray, offsets: np.ndarray):
         self.weights, self.offsets = weights, offsets
-        self.key = uuid.uuid4().hex
 
     @classmethod
     def fit(
@@ -141,11 +138,6 @@ def train(
     return SubwordClassifier.fit(rows["text"].tolist(), rows["label"].to_numpy(np.int64), n_classes)
 
 
-@lru_cache(maxsize=1)
-def _memory(key: str, model: SubwordClassifier) -> WordMemory:
-    return WordMemory(model.describe)
-
-
 def classify(spark: SparkSession, text: Column, model: SubwordClassifier) -> Column:
     """A struct of the class ``probabilities`` of a whole text and its ``n_words``."""
     shipped = spark.sparkContext.broadcast(model)
@@ -153,7 +145,7 @@ def classify(spark: SparkSession, text: Column, model: SubwordClassifier) -> Col
     @F.pandas_udf("probabilities array<double>, n_words long")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         model = shipped.value
-        memory = _memory(model.key, model)
+        memory = WordMemory(model.describe)
         for texts in batches:
             parts = [model.probabilities(part, memory) for part in in_slices(texts)]
             yield pd.DataFrame(

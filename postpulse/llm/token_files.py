@@ -110,7 +110,7 @@ def library_encoder(tokenizer_json: str) -> WordwiseEncoder:
 
 
 def write_token_files(
-    docs: DataFrame, folder: str, tokenizer_path: str, end_id: int = 2, tokens_per_file: int = 8_000_000
+    docs: DataFrame, folder: str, tokenizer_path: str, end_id: int = 2, tokens_per_file: int = 4_000_000
 ) -> DataFrame:
     """Encode ``docs`` (doc_id, text) into token files in ascending order of doc_id.
 

@@ -37,11 +37,12 @@ def hash_words(words: list[str]) -> np.ndarray:
 class WordMemory:
     """Looks up a row of numbers for each word of a text.
 
-    ``describe`` gives the rows of a list of distinct words. At most about
-    ``remembered`` words are kept between batches; forgetting changes no result.
+    ``describe`` gives the rows of a list of distinct words. Once about ``remembered``
+    words are kept, those that the next texts don't use again are forgotten, which
+    changes no result.
     """
 
-    def __init__(self, describe: Callable[[list[str]], np.ndarray], remembered: int = 400_000):
+    def __init__(self, describe: Callable[[list[str]], np.ndarray], remembered: int = 200_000):
         self.describe = describe
         self.remembered = remembered
         self.slots: dict[str, int] = {}
@@ -53,7 +54,9 @@ class WordMemory:
         seen = set().union(*words)
         new = list(seen - self.slots.keys())
         if len(self.slots) + len(new) > self.remembered:
-            self.slots, self.rows, new = {}, self.rows[:0], list(seen)
+            again = list(seen & self.slots.keys())
+            self.rows = self.rows[[self.slots[word] for word in again]]
+            self.slots = dict(zip(again, range(len(again)), strict=True))
         if new:
             self.slots.update(zip(new, range(len(self.slots), len(self.slots) + len(new)), strict=True))
             self.rows = np.concatenate((self.rows, self.describe(new)))

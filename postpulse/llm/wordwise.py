@@ -14,16 +14,18 @@ import json
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
 #: How a byte-level tokenizer splits a text into pieces.
 PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-SPACE_AFTER_SPACE = regex.compile(r"\s ")
 #: Letters, digits and marks whose class differs between Unicode versions lie outside these ranges.
 SETTLED = regex.compile(r"[\x00-՗‐-⁯₠-₿　-ゖァ-ヺ一-龥가-힣\U0001F300-\U0001F64F]*")
 
 LONG_CUT = 64
-CHARS_AT_ONCE = 4_000_000
+CHARS_AT_ONCE = 1_000_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -57,8 +59,8 @@ class WordwiseEncoder:
 
     ``encode_pieces`` gives the ids, as bytes, of each of a list of distinct
     pieces. ``split_rare`` splits a text that holds characters on whose class
-    Unicode versions disagree. At most ``remembered`` words are kept; beyond
-    that the memory starts afresh, which costs time and changes no result.
+    Unicode versions disagree. Once more than ``remembered`` words are kept, those
+    that the next texts don't use again are forgotten, which changes no result.
     """
 
     def __init__(
@@ -66,7 +68,7 @@ class WordwiseEncoder:
         encode_pieces: Callable[[list[str]], list[bytes]],
         special: dict[str, int],
         split_rare: Callable[[str], list[str]],
-        remembered: int = 400_000,
+        remembered: int = 600_000,
     ):
         self.encode_pieces = encode_pieces
         self.split_rare = split_rare
@@ -94,38 +96,53 @@ class WordwiseEncoder:
         return out | {cut: self._split(" " + cut) for cut in open_ended}
 
     def _learn(self, wanted: Iterable[list[str]]) -> None:
-        new = list(set().union(*wanted) - self.pieces.keys())
+        used = set().union(*wanted)
+        if len(self.pieces) > self.remembered:
+            self.pieces = {piece: self.pieces[piece] for piece in used & self.pieces.keys()}
+        new = list(used - self.pieces.keys())
         if new:
             self.pieces.update(zip(new, self.encode_pieces(new), strict=True))
 
     def _encode_plain(self, texts: list[str]) -> list[bytes]:
-        """Texts without special tokens."""
-        pieces, cuts = self.pieces, self.cuts
-        out: list[bytes | None] = [None] * len(texts)
-        by_cut, by_piece, seen = [], [], set()
-        for i, text in enumerate(texts):
-            if SPACE_AFTER_SPACE.search(text):
-                by_piece.append((i, self._split(text)))
-            elif text:
-                first, *rest = text.split(" ")
-                by_cut.append((i, self._split(first), rest))
-                seen.update(rest)
-            else:
-                out[i] = b""
-        new = self._split_cuts(list(seen - cuts.keys()))
-        self._learn([*new.values(), *(p for _, p in by_piece), *(p for _, p, _ in by_cut)])
-        piece, cut_ids = pieces.__getitem__, cuts.__getitem__
+        """Texts without special tokens.
+
+        Arrow cuts the texts and numbers the distinct cuts, so Python handles each of
+        those once. The ids of all cuts in a row are then one buffer, and a text's ids
+        a slice of it.
+        """
+        lists = pc.split_pattern(pa.array(texts, pa.string()), " ")
+        ends = lists.offsets.to_numpy()
+        starts, lasts = ends[:-1], ends[1:] - 1
+        numbered = lists.values.dictionary_encode()
+        distinct = numbered.dictionary.to_pylist()
+        if len(self.cuts) > self.remembered:
+            self.cuts = {cut: self.cuts[cut] for cut in distinct if cut in self.cuts}
+        cuts, which = self.cuts, numbered.indices.to_numpy().astype(np.int64)
+        new = self._split_cuts([cut for cut in distinct if cut not in cuts])
+        # White space before a space runs into it: such a text isn't cut, but split as a whole.
+        runs_on = np.fromiter((not cut or cut[-1].isspace() for cut in distinct), bool, len(distinct))[which]
+        runs_on[lasts] = False
+        leading = starts[[text[:1] == " " for text in texts]] if texts else starts
+        runs_on[leading] = False
+        loose = np.unique(np.searchsorted(ends, np.flatnonzero(runs_on), side="right") - 1).tolist()
+        firsts = [self._split(text.partition(" ")[0]) for text in texts]
+        whole = [self._split(texts[i]) for i in loose]
+        self._learn([*new.values(), *firsts, *whole])
+        piece = self.pieces.__getitem__
         cuts.update((cut, b"".join(map(piece, parts))) for cut, parts in new.items())
-        for i, parts in by_piece:
+        # Only a text's first cut has no space before it.
+        which[starts] = len(distinct) + np.arange(len(texts))
+        ids = [*map(cuts.__getitem__, distinct), *(b"".join(map(piece, parts)) for parts in firsts)]
+        joined = pa.array(ids, pa.binary()).take(pa.array(which))
+        _, offsets, data = joined.buffers()
+        bounds = np.frombuffer(offsets, np.int32, len(which) + 1)[ends].tolist()
+        data = memoryview(data) if data is not None else b""
+        out = [bytes(data[a:b]) for a, b in zip(bounds, bounds[1:], strict=False)]
+        for i, parts in zip(loose, whole, strict=True):
             out[i] = b"".join(map(piece, parts))
-        for i, parts, rest in by_cut:
-            out[i] = b"".join(map(piece, parts)) + b"".join(map(cut_ids, rest))
         for cut in new:
             if len(cut) > LONG_CUT:
                 del cuts[cut]
-        for memory in (pieces, cuts):
-            if len(memory) > self.remembered:
-                memory.clear()
         return out
 
     def encode(self, texts: list[str]) -> list[bytes]:
