@@ -16,6 +16,7 @@ from os.path import commonprefix
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -154,8 +155,14 @@ def decode_column(spark: SparkSession, ids: Column, tokenizer_json: str) -> Colu
 
     @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        token = vocabulary(shipped.value).bytes_of.__getitem__
-        text = lambda x: b"".join(map(token, np.frombuffer(x, "<u4").tolist())).decode("utf-8", "replace")
+        names = vocabulary(shipped.value).bytes_of
+        tokens = pa.array([names.get(i) for i in range(max(names) + 1)], pa.binary())
+
+        def text(ids: bytes) -> str:
+            """The chosen tokens lie one after another in one buffer, which is the text."""
+            data = tokens.take(pa.array(np.frombuffer(ids, "<u4"))).buffers()[2]
+            return str(data, "utf-8", "replace") if ids else ""
+
         for batch in batches:
             yield pd.Series([None if x is None else text(x) for x in batch], dtype=object)
 
