@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 # Four-digit year, two-digit month and day, nothing before or after.
 STRICT_DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # H:M:S with hours 0-23 and minutes and seconds 0-59, one or two digits each.
+#: What may follow the day in a stored date: T, a time of day and perhaps a zone.
+TIME_PART_PATTERN = r"^T([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?$"
 VALID_TIME_PATTERN = r"^(2[0-3]|[01]?[0-9]):[0-5]?[0-9]:[0-5]?[0-9]\z"
 
 
@@ -36,6 +38,12 @@ def document_day(c: Column | str) -> Column:
     return F.when(ok_rest, leading_day(s))
 
 
+def has_whole_time(c: Column | str) -> Column:
+    """True for a stored date that is a day alone, or a day and a real time after ``T``."""
+    rest = F.substring(_col(c), 11, 1 << 20)
+    return (rest == F.lit("")) | rest.rlike(TIME_PART_PATTERN)
+
+
 def is_valid_time(c: Column | str) -> Column:
     """True for an H:M:S time of day; NULL input gives NULL."""
     return _col(c).rlike(VALID_TIME_PATTERN)

@@ -257,6 +257,32 @@ def daily_sentiment_change(daily: DataFrame) -> DataFrame:
     ).withColumn("change", F.col("sentiment") - F.col("prev_sentiment"))
 
 
+def country_rank_daily(daily: DataFrame) -> DataFrame:
+    """Locations ranked by mean sentiment within each day, 1 for the most positive.
+
+    Means that agree to 9 decimals share a rank. A day has one row per location.
+    """
+    most_positive_first = Window.partitionBy("date").orderBy(F.round("sentiment", 9).desc())
+    return daily.where(F.col("date").isNotNull()).select(
+        "date", "location", F.rank().over(most_positive_first).alias("rank"), "sentiment", "count"
+    )
+
+
+def rerun_drift(docs: DataFrame) -> DataFrame:
+    """First and last stored result per scope, location and day, and what changed between them."""
+    dated = docs.withColumn("day", document_day("date")).where("day is not null and location is not null")
+    order, values = F.struct("written_at", "doc_id"), F.struct("sentiment", "count")
+    ends = dated.groupBy("scope", "location", "day").agg(
+        F.count("*").alias("writes"), F.min_by(values, order).alias("first"), F.max_by(values, order).alias("last")
+    )
+    pair = lambda name: [
+        F.col(f"first.{name}").alias(f"{name}_first"),
+        F.col(f"last.{name}").alias(f"{name}_last"),
+        (F.col(f"last.{name}") - F.col(f"first.{name}")).alias(f"{name}_change"),
+    ]
+    return ends.select("scope", "location", "day", "writes", *pair("sentiment"), *pair("count"))
+
+
 def topic_share_daily(topic_counts: DataFrame) -> DataFrame:
     """Share of each location-day's scored posts in topic 1 and topic 2."""
     return topic_counts.select(

@@ -235,6 +235,10 @@ def daily_sentiment_change_job(spark: SparkSession, tables_dir: str) -> DataFram
     return A.daily_sentiment_change(daily_sentiment_job(spark, tables_dir))
 
 
+def country_rank_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.country_rank_daily(daily_sentiment_job(spark, tables_dir))
+
+
 def topic_share_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.topic_share_daily(topic_counts_daily_job(spark, tables_dir))
 

@@ -68,6 +68,10 @@ def latest_result_documents_job(spark: SparkSession, tables_dir: str) -> DataFra
     return D.latest_result_documents(_docs(spark, tables_dir))
 
 
+def rerun_drift_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.rerun_drift(_docs(spark, tables_dir))
+
+
 def date_label_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.document_days(_docs(spark, tables_dir))
 

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from postpulse.operators.scoring import SCOPES
 from postpulse.sources.files import replace_partitions
 
-FILE_FORMATS = ("json", "parquet")
+FILE_FORMATS = ("json", "parquet", "orc")
 COLLECTION_ALIASES = {"sentiments": "overall"}
 
 _DOC_FILE_SCHEMA = T.StructType(
@@ -61,6 +61,8 @@ def write_documents(results: DataFrame, target: str, mode: str = "replace_dates"
             raise ValueError(f"unknown mode {mode!r}")
         writer.partitionBy("collection", "day").save(target)
         return
+    if mode == "replace_dates":
+        raise ValueError(f"{fmt} can't replace single dates; choose the mode replace or append")
     # A document-store connector: one collection per scope.
     spark_mode = "append" if mode == "append" else "overwrite"
     for scope in SCOPES:
