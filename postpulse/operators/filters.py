@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from postpulse.functions.dates import (
     day_midnight_before,
     document_day,
+    has_whole_time,
     is_valid_time,
     leading_day,
     parse_post_date,
@@ -115,6 +116,7 @@ def point_is_valid(location: str = "location", count: str = "count", date: str =
         F.col(location).isNotNull()
         & F.col(count).isNotNull()
         & document_day(date).isNotNull()
+        & has_whole_time(date)
     )
 
 
