@@ -118,17 +118,18 @@ def landing_audit(landing: DataFrame, excluded: Sequence[str] = EXCLUDED_DAYS) -
     )
 
 
-def term_frequencies(texts: DataFrame, stop_words: DataFrame, text_col: str = "text") -> DataFrame:
-    """Occurrences of each non-empty, non-stop-word piece of the cleaned text."""
+def counted_terms(texts: DataFrame, stop_words: DataFrame, text_col: str = "text") -> DataFrame:
+    """Each occurrence of a non-empty, non-stop-word piece of the cleaned text."""
     terms = texts.select(F.explode(F.split(F.col(text_col), " ")).alias("term")).where(
         F.col("term") != F.lit("")
     )
     stops = bounded_broadcast(stop_words.select(F.col("word").alias("term")).distinct())
-    return (
-        terms.join(stops, "term", "left_anti")
-        .groupBy("term")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    return terms.join(stops, "term", "left_anti")
+
+
+def term_frequencies(texts: DataFrame, stop_words: DataFrame, text_col: str = "text") -> DataFrame:
+    """Occurrences of each non-empty, non-stop-word piece of the cleaned text."""
+    return counted_terms(texts, stop_words, text_col).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
 
 
 def top_terms(frequencies: DataFrame, k: int = 150, count_col: str = "n") -> DataFrame:
@@ -142,14 +143,17 @@ def top_terms(frequencies: DataFrame, k: int = 150, count_col: str = "n") -> Dat
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "term", count_col)
 
 
-def approx_top_terms(frequencies: DataFrame, k: int = 150) -> DataFrame:
-    """Top-k terms with estimated counts.
+def approx_top_terms(terms: DataFrame, k: int = 150, tracked: int = 50_000) -> DataFrame:
+    """Top-k terms with estimated counts, from one frequent-items sketch.
 
-    The vocabulary of a word cloud is bounded, so counting is a single hash
-    aggregate with map-side combine; estimates are therefore exact, well within
-    any count-error budget.
+    The sketch holds at most ``tracked`` terms however many the texts use (ids,
+    numbers and hashtags grow with the posts); its count error is below
+    ``5 / tracked`` of all occurrences.
     """
-    return top_terms(frequencies, k).select("term", F.col("n").cast("double").alias("n_est"))
+    top = terms.agg(F.expr(f"approx_top_k(term, {int(k)}, {int(tracked)})").alias("top"))
+    return top.select(F.inline("top")).select(
+        F.col("item").alias("term"), F.col("count").cast("double").alias("n_est")
+    )
 
 
 def valid_scope_points(docs: DataFrame, scope: str) -> DataFrame:

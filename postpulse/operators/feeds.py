@@ -46,21 +46,18 @@ def pair_feeds(landing: DataFrame) -> DataFrame:
 
 def feed_overlap(landing: DataFrame) -> DataFrame:
     """Per country-day: rows, distinct posts, posts in both feeds, rows added by
-    duplicates. Three aggregation levels, each with map-side combine, so a hot
-    country-day is reduced before every shuffle."""
-    rows = _country_day(landing)
-    per_pair = rows.groupBy("country", "day", "id", "ffeed").agg(F.count(F.lit(1)).alias("r"))
-    per_id = per_pair.groupBy("country", "day", "id").agg(
-        F.sum("r").alias("r"),
-        F.count(F.lit(1)).alias("pairs"),
-        # (id, feed) pairs are already distinct here, so counting them counts feeds.
-        F.count_if(F.col("ffeed").isin(*FEEDS)).alias("feeds"),
+    duplicates. One aggregate per post with a count for each feed, then one per
+    country-day; both combine map-side before their shuffle."""
+    per_post = _country_day(landing).groupBy("country", "day", "id").agg(
+        F.count(F.lit(1)).alias("r"), *[F.count_if(F.col("ffeed") == f).alias(f) for f in FEEDS]
     )
-    return per_id.groupBy("country", "day").agg(
+    feeds = sum((F.col(f) > 0).cast("int") for f in FEEDS)
+    other = (F.col("r") > sum(F.col(f) for f in FEEDS)).cast("int")
+    return per_post.groupBy("country", "day").agg(
         F.sum("r").alias("rows"),
         F.count("id").alias("posts"),
-        F.count_if(F.col("id").isNotNull() & (F.col("feeds") == 2)).alias("in_both"),
-        (F.sum("r") - F.sum("pairs")).alias("extra_rows"),
+        F.count_if(F.col("id").isNotNull() & (feeds == len(FEEDS))).alias("in_both"),
+        (F.sum("r") - F.sum(feeds + other)).alias("extra_rows"),
     )
 
 

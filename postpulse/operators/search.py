@@ -2,9 +2,9 @@
 
 The searches for every city and keyword of a day run as one distributed job:
 posts of the day are joined to the (size-checked, broadcast) gazetteer on the
-exact city name, and each post is tested against the short keyword list in a
-single expression. Only hits are emitted; no post x keyword grid is
-materialised.
+exact city name, and each post is tested against a list of about a thousand
+keywords in a single expression. Only hits are emitted; no post x keyword grid
+is materialised.
 """
 
 from __future__ import annotations
@@ -14,10 +14,13 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.operators.dimensions import bounded_broadcast, row_count_at_most
+from postpulse.operators.dimensions import bounded_broadcast
 from postpulse.operators.filters import language_is
 
-MAX_SEARCH_TERMS = 10_000
+#: Phrases tested together on one copy of a post.
+PHRASES_PER_LIST = 1_000
+#: Phrase lists sent to every executor; with more, the planner chooses the join.
+MAX_BROADCAST_LISTS = 50
 
 
 def gazetteer_pairs(cities: DataFrame) -> DataFrame:
@@ -25,34 +28,30 @@ def gazetteer_pairs(cities: DataFrame) -> DataFrame:
     return cities.select("country", "city_ascii").distinct()
 
 
-def search_terms_literal(terms: DataFrame):
-    """The search phrases as a literal array of ``(feed, keyword, position)``.
+def phrase_lists(terms: DataFrame) -> tuple[DataFrame, int]:
+    """The search phrases in numbered lists of about ``PHRASES_PER_LIST``, and how many
+    lists there are. Any number of phrases fits: more phrases give more lists."""
+    lists = max(1, -(-terms.count() // PHRASES_PER_LIST))
+    phrase = F.struct("feed", "keyword", F.col("position").cast("int").alias("position"))
+    numbered = terms.select(F.pmod(F.xxhash64("feed", "keyword"), F.lit(lists)).cast("int").alias("_list"),
+                            phrase.alias("phrase"))
+    return numbered.groupBy("_list").agg(F.collect_list("phrase").alias("_phrases")), lists
 
-    The list is a short, size-checked dimension; as a literal it can be tested
-    inside one higher-order expression per post.
-    """
-    if not row_count_at_most(terms, MAX_SEARCH_TERMS):
-        raise ValueError(f"more than {MAX_SEARCH_TERMS} search terms")
-    rows = terms.select("feed", "keyword", "position").orderBy("feed", "position", "keyword").collect()
-    return F.array(
-        *[
-            F.struct(
-                F.lit(r["feed"]).cast("string").alias("feed"),
-                F.lit(r["keyword"]).cast("string").alias("keyword"),
-                F.lit(r["position"]).cast("int").alias("position"),
-            )
-            for r in rows
-        ]
-    ) if rows else F.array().cast("array<struct<feed:string,keyword:string,position:int>>")
+
+def _with_phrases(rows: DataFrame, terms: DataFrame) -> DataFrame:
+    """Each row once per phrase list, with the list in ``_phrases``."""
+    phrases, lists = phrase_lists(terms)
+    each = rows.withColumn("_list", F.explode(F.sequence(F.lit(0), F.lit(lists - 1))))
+    return each.join(bounded_broadcast(phrases, MAX_BROADCAST_LISTS), "_list").drop("_list")
 
 
 def search_grid(cities: DataFrame, terms: DataFrame, day: str) -> DataFrame:
     """Every distinct gazetteer city paired with every search phrase for ``day``."""
     d = _dt.date.fromisoformat(day)
-    return gazetteer_pairs(cities).select(
+    return _with_phrases(gazetteer_pairs(cities), terms).select(
         "country",
         F.col("city_ascii").alias("city"),
-        F.inline(search_terms_literal(terms)),
+        F.inline("_phrases"),
         F.lit(d).alias("day"),
     )
 
@@ -65,14 +64,14 @@ def keyword_harvest(posts: DataFrame, cities: DataFrame, terms: DataFrame, day:
     keyword. All post columns are kept, plus ``feed, keyword, position,
     country, city``.
     """
-    todays = posts.where((F.col("date") == F.lit(day)) & language_is("en"))
+    # Lower-cased below the joins, so once per post and not once per phrase.
+    todays = posts.where((F.col("date") == F.lit(day)) & language_is("en")).withColumn("_lowered", F.lower("tweet"))
     places = bounded_broadcast(gazetteer_pairs(cities))
-    located = todays.join(places, todays["near"] == places["city_ascii"], "inner").withColumn(
-        "city", F.col("city_ascii")
-    ).drop("city_ascii")
-    lowered = F.lower(F.col("tweet"))
-    hits = F.filter(search_terms_literal(terms), lambda t: lowered.contains(t["keyword"]))
-    return located.select("*", F.inline(hits))
+    located = todays.join(places, todays["near"] == places["city_ascii"], "inner").withColumnRenamed(
+        "city_ascii", "city"
+    )
+    hits = F.filter("_phrases", lambda t: F.col("_lowered").contains(t["keyword"]))
+    return _with_phrases(located, terms).select(*posts.columns, "country", "city", F.inline(hits))
 
 
 HARVEST_COLUMNS = (

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.operators.aggregates import country_manifest
@@ -18,7 +18,8 @@ from postpulse.operators.filters import filter_valid_time
 from postpulse.operators.search import keyword_harvest
 from postpulse.operators.sorting import newest_first_order
 from postpulse.plans.daily_run import stage
-from postpulse.sources.csv_files import write_landing, write_manifest_csv
+from postpulse.sources.csv_files import url_decoded, write_landing, write_manifest_csv
+from postpulse.sources.files import is_complete, path_exists
 
 INGEST_COLUMNS = (
     "feed", "country", "city", "link", "id", "date", "time", "username", "name", "tweet",
@@ -61,15 +62,35 @@ class IngestRun:
         return f"{self.root}/countries"
 
 
-def run_daily_ingest(posts: DataFrame, cities: DataFrame, terms: DataFrame, day: str, root: str) -> IngestRun:
+def _written_feeds(spark: SparkSession, path: str, day: str) -> DataFrame:
+    """``feed, country`` of one day's landing folders; lists files, reads none."""
+    folder = f"{path}/part_day={day}"
+    if not path_exists(spark, folder):
+        return spark.createDataFrame([], "feed string, country string")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    feed = F.regexp_extract("path", "/part_feed=([^/]*)/", 1)
+    country = F.regexp_extract("path", "/part_country=([^/]*)/", 1)
+    return files.select(url_decoded(feed).alias("feed"), url_decoded(country).alias("country")).distinct()
+
+
+def run_daily_ingest(
+    posts: DataFrame, cities: DataFrame, terms: DataFrame, day: str, root: str, resume: bool = True
+) -> IngestRun:
     """Build and write one day's landing feeds and the visited-country manifest.
 
-    The landing write replaces the day's (feed, country) partitions, so a
-    restart after a stop rewrites them instead of duplicating cities.
+    After a stop, the same call goes on where the last one ended: a finished search of
+    the day is not repeated, and feeds of countries already written are left alone.
+    ``resume=False`` searches again and replaces the day's feeds.
     """
+    spark = posts.sparkSession
     run = IngestRun(root, None)
-    rows = stage(daily_ingest_rows(posts, cities, terms, day), f"{root}/rows")
-    partitioned = rows.withColumns(
+    found = f"{root}/rows/{day}"
+    if resume and is_complete(spark, found):
+        rows = spark.read.parquet(found)
+        missing = rows.join(_written_feeds(spark, run.landing_path, day), ["feed", "country"], "left_anti")
+    else:
+        missing = rows = stage(daily_ingest_rows(posts, cities, terms, day), found)
+    partitioned = missing.withColumns(
         {"part_day": F.col("date"), "part_feed": F.col("feed"), "part_country": F.col("country")}
     )
     write_landing(partitioned, run.landing_path, sort_within=newest_first_order()[:2])

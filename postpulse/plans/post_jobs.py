@@ -82,7 +82,7 @@ def top_terms_job(spark: SparkSession, tables_dir: str, k: int = 150) -> DataFra
 
 
 def approx_top_terms_job(spark: SparkSession, tables_dir: str, k: int = 150) -> DataFrame:
-    return A.approx_top_terms(term_frequencies_job(spark, tables_dir), k)
+    return A.approx_top_terms(A.counted_terms(_scored(spark, tables_dir), Tables(spark, tables_dir).stop_words), k)
 
 
 def approx_distinct_posters_job(spark: SparkSession, tables_dir: str) -> DataFrame:

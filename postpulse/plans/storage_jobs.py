@@ -6,6 +6,8 @@ Every run writes below a fresh folder under ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,12 +18,12 @@ from postpulse.operators.filters import restrict_to_manifest
 from postpulse.operators.scoring import SCOPES
 from postpulse.operators.validation import landing_validation
 from postpulse.plans.daily_run import daily_results, run_daily_sentiment, stage
-from postpulse.schemas import DOC_COLUMNS, LANDING_COLUMNS, RESULT_COLUMNS
+from postpulse.schemas import DOC_COLUMNS, LANDING_COLUMNS, RESULT_COLUMNS, RESULT_SCHEMA
 from postpulse.session import Tables, run_folder
 from postpulse.sources.archive import archive_raw, read_archive
 from postpulse.sources.csv_files import read_written_landing, write_landing
 from postpulse.sources.documents import documents_as_results, read_documents, write_documents
-from postpulse.sources.files import path_exists
+from postpulse.sources.files import folder_names, is_complete
 from postpulse.sources.sql_tables import read_sql_table, write_sql_table
 
 
@@ -116,50 +118,67 @@ def result_history_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return merged
 
 
-def pending_landing(
-    landing: DataFrame, manifest: DataFrame, docs: DataFrame, finished: DataFrame | None = None
+def pending_country_days(
+    landing: DataFrame, manifest: DataFrame, docs: DataFrame, finished: DataFrame
 ) -> DataFrame:
-    """Landing rows of manifest country-days that have neither a stored overall
-    result nor an entry in ``finished`` (``country``, ``day`` text)."""
-    listed = restrict_to_manifest(landing, manifest)
-    stored = (
-        docs.where(F.col("scope") == "overall")
-        .select(F.col("location").alias("_c"), F.substring("date", 1, 10).alias("_d"))
-        .where(F.col("_c").isNotNull() & F.col("_d").isNotNull())
-    )
-    if finished is not None:
-        stored = stored.unionByName(finished.select(F.col("country").alias("_c"), F.col("day").alias("_d")))
+    """``country, day`` (text) of manifest countries' landing files that have neither a
+    stored overall result nor an entry in ``finished``."""
     p = F.col("source_file")
-    return listed.join(
-        stored.distinct(), (file_country(p) == F.col("_c")) & (file_day_text(p) == F.col("_d")), "left_anti"
+    listed = restrict_to_manifest(landing, manifest).select(
+        file_country(p).alias("country"), file_day_text(p).alias("day")
+    ).distinct()
+    stored = docs.where(F.col("scope") == "overall").select(
+        F.col("location").alias("country"), F.substring("date", 1, 10).alias("day")
     )
+    return listed.join(stored.unionByName(finished).distinct(), ["country", "day"], "left_anti")
 
 
-def run_scoring_restart(
-    landing: DataFrame, manifest: DataFrame, docs: DataFrame, root: str, finished_path: str | None = None
-) -> DataFrame:
-    """Score only pending country-days, append their documents, and record the
-    scored country-days in ``finished_path`` so that a later restart skips them
-    even before their documents are visible."""
+COUNTRY_DAY_SCHEMA = "country string, day string"
+
+
+def _recorded_runs(spark: SparkSession, store: str) -> list[str]:
+    """Folders of the runs in a store that recorded their country-days as finished."""
+    runs = [f"{store}/{name}" for name in sorted(folder_names(spark, store)) if name.startswith("run-")]
+    return [run for run in runs if is_complete(spark, f"{run}/finished")]
+
+
+def run_scoring_restart(landing: DataFrame, manifest: DataFrame, docs: DataFrame, store: str) -> DataFrame:
+    """Score only pending country-days, publish their documents and record them.
+
+    Each run publishes into a folder of its own below ``store`` and records its
+    country-days last. Only recorded runs count, for readers and for later restarts, so
+    a run that stopped anywhere before is repeated and leaves no second copy.
+    """
     spark = landing.sparkSession
-    finished_path = finished_path or f"{root}/finished_country_days"
+    recorded = [f"{run}/finished" for run in _recorded_runs(spark, store)]
     finished = (
-        spark.read.schema("country string, day string").parquet(finished_path)
-        if path_exists(spark, finished_path)
-        else None
+        spark.read.schema(COUNTRY_DAY_SCHEMA).parquet(*recorded)
+        if recorded
+        else spark.createDataFrame([], COUNTRY_DAY_SCHEMA)
     )
-    pending = stage(pending_landing(landing, manifest, docs, finished), f"{root}/pending")
-    run = run_daily_sentiment(pending, f"{root}/run", publish_mode="append")
+    root = f"{store}/run-{uuid.uuid4().hex[:12]}"
+    days = stage(pending_country_days(landing, manifest, docs, finished), f"{root}/pending")
     p = F.col("source_file")
-    pending.select(file_country(p).alias("country"), file_day_text(p).alias("day")).distinct().write.mode(
-        "append"
-    ).parquet(finished_path)
+    wanted = bounded_broadcast(days)
+    pending = landing.join(
+        wanted, (file_country(p) == wanted["country"]) & (file_day_text(p) == wanted["day"]), "left_semi"
+    )
+    run = run_daily_sentiment(pending, root)
+    days.write.parquet(f"{root}/finished")
     return run.results
 
 
-def scoring_restart_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score only the pending country-days and append their documents."""
+def read_restarted_results(spark: SparkSession, store: str) -> DataFrame:
+    """The published results of all recorded runs of a store."""
+    out = spark.createDataFrame([], RESULT_SCHEMA)
+    for run in _recorded_runs(spark, store):
+        out = out.unionByName(documents_as_results(read_documents(spark, f"{run}/documents")))
+    return out
+
+
+def scoring_restart_job(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Score the country-days that are pending in ``store``; by default in a new one."""
     t = Tables(spark, tables_dir)
     return run_scoring_restart(
-        t.landing_posts, t.country_manifest, t.sentiment_docs, run_folder(spark, "scoring_restart")
+        t.landing_posts, t.country_manifest, t.sentiment_docs, store or run_folder(spark, "scoring_restart")
     )

@@ -45,13 +45,3 @@ RESULT_SCHEMA = T.StructType(
     ]
 )
 RESULT_COLUMNS = tuple(f.name for f in RESULT_SCHEMA.fields)
-
-POINT_SCHEMA = T.StructType(
-    [
-        T.StructField("location", T.StringType()),
-        T.StructField("date", T.StringType()),
-        T.StructField("sentiment", T.DoubleType()),
-        T.StructField("count", T.LongType()),
-    ]
-)
-ENVELOPE_SCHEMA = T.StructType([T.StructField("documentResponse", T.ArrayType(POINT_SCHEMA))])

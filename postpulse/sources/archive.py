@@ -31,7 +31,7 @@ def archive_raw(
     """Store both raw feeds of each country-day; rewriting a country-day replaces
     only that partition (dynamic partition overwrite)."""
     rows = archive_rows(landing, excluded_days).hint("rebalance", "day", "country")
-    writer = replace_partitions(rows.write.format(fmt), landing.sparkSession, path)
+    writer = replace_partitions(rows.write.format(fmt))
     writer.partitionBy("day", "country").save(path)
 
 

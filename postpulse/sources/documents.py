@@ -1,8 +1,9 @@
 """Result documents: three collections (overall, ukraine, russia).
 
-Files: one write lays the documents out as ``collection=<scope>/day=<date>/``,
-so publishing a batch can replace exactly the batch's dates. Other formats
-(a document-store connector) take one write per collection.
+Files: one write lays the documents of all collections out by ``day=<date>/``,
+each naming its collection, so publishing a batch replaces exactly the batch's
+dates, also in a collection for which a rerun finds nothing any more. Other
+formats (a document-store connector) take one write per collection.
 """
 
 from __future__ import annotations
@@ -44,22 +45,22 @@ def write_documents(results: DataFrame, target: str, mode: str = "replace_dates"
     """Publish result rows (``scope, location, date, sentiment, count``).
 
     ``mode``: ``replace`` overwrites the collections, ``append`` adds to them,
-    ``replace_dates`` (default) replaces only the documents of the batch's own
-    dates. NULL sentiments are written as explicit nulls.
+    ``replace_dates`` (default) replaces all documents of the batch's own dates,
+    in every collection, and no others. NULL sentiments are written as explicit nulls.
     """
     docs = to_documents(results)
     if fmt in FILE_FORMATS:
-        out = docs.withColumn("day", F.col("date")).hint("rebalance", "collection", "day")
+        out = docs.withColumn("day", F.col("date")).hint("rebalance", "day")
         writer = out.write.format(fmt).option("ignoreNullFields", "false").options(**options)
         if mode == "replace":
             writer = writer.mode("overwrite")
         elif mode == "append":
             writer = writer.mode("append")
         elif mode == "replace_dates":
-            writer = replace_partitions(writer, results.sparkSession, target)
+            writer = replace_partitions(writer)
         else:
             raise ValueError(f"unknown mode {mode!r}")
-        writer.partitionBy("collection", "day").save(target)
+        writer.partitionBy("day").save(target)
         return
     if mode == "replace_dates":
         raise ValueError(f"{fmt} can't replace single dates; choose the mode replace or append")

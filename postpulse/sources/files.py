@@ -5,21 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrameWriter, SparkSession
 
 
+def _store(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path as it knows it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _store(spark, path)
     return fs.exists(hpath)
 
 
-def replace_partitions(writer: DataFrameWriter, spark: SparkSession, path: str) -> DataFrameWriter:
-    """Overwrite only the partitions present in the written data.
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """True when a job has written the folder to its end."""
+    return path_exists(spark, f"{folder}/_SUCCESS")
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly below a path; none when it does not exist."""
+    fs, hpath = _store(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()] if fs.exists(hpath) else []
+
 
-    When the target does not exist yet there are no other partitions to keep,
-    and a plain overwrite gives the same result without staging and renaming
-    every partition folder.
-    """
-    writer = writer.mode("overwrite")
-    if path_exists(spark, path):
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    return writer
+def replace_partitions(writer: DataFrameWriter) -> DataFrameWriter:
+    """Overwrite only the partitions present in the written data, so that two runs that
+    write different partitions of a new folder at once keep each other's."""
+    return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.schemas import ENVELOPE_SCHEMA
-
 
 def export_response(docs: DataFrame) -> DataFrame:
     """One envelope per scope, points ordered by location, date, sentiment, count
@@ -31,16 +29,38 @@ def export_response(docs: DataFrame) -> DataFrame:
 
 def parse_response(responses: DataFrame, body_col: str = "body") -> DataFrame:
     """Typed points from successful response bodies: ``response_id, pos,
-    location, date, sentiment, count``. A point's ``count`` is kept only when
-    it is a JSON integer; bodies that do not parse give no rows."""
-    ok = responses.where(F.col("status") == 200)
-    parsed = ok.select("response_id", F.from_json(F.col(body_col), ENVELOPE_SCHEMA).alias("env"))
-    pts = parsed.select("response_id", F.posexplode("env.documentResponse").alias("pos0", "p"))
-    return pts.select(
+    location, date, sentiment, count``.
+
+    Each array element gives one row, whatever the others hold. A field of another
+    JSON type than expected is NULL; ``count`` must be a JSON integer. Bodies that
+    are not one JSON object with a ``documentResponse`` array, name a key twice or
+    have text after the object give no rows.
+    """
+    body = F.col(body_col)
+    # The parser stops at the end of the first value. The body's own digest behind
+    # it is found only when nothing else follows the body.
+    end = F.md5(body)
+    parsed = responses.where(F.col("status") == 200).select(
+        "response_id",
+        end.alias("end"),
+        F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"'), end, F.lit('"]'))).alias("v"),
+    )
+    whole = parsed.where(F.try_variant_get("v", "$[1]", "string") == F.col("end"))
+    points = whole.select(
+        "response_id",
+        F.posexplode(F.try_variant_get("v", "$[0].documentResponse", "array<variant>")).alias("pos0", "p"),
+    )
+    return points.select(
         "response_id",
         (F.col("pos0") + 1).cast("int").alias("pos"),
-        F.col("p.location").alias("location"),
-        F.col("p.date").alias("date"),
-        F.col("p.sentiment").alias("sentiment"),
-        F.col("p.count").alias("count"),
+        _typed_field("location", "^STRING$", "string"),
+        _typed_field("date", "^STRING$", "string"),
+        _typed_field("sentiment", "^(BIGINT|DECIMAL|DOUBLE)", "double"),
+        _typed_field("count", "^BIGINT$", "bigint"),
     )
+
+
+def _typed_field(name: str, json_type: str, spark_type: str) -> Column:
+    """A field of the point ``p`` when its JSON value has the wanted type, else NULL."""
+    found = F.schema_of_variant(F.try_variant_get("p", f"$.{name}", "variant"))
+    return F.when(found.rlike(json_type), F.try_variant_get("p", f"$.{name}", spark_type)).alias(name)

@@ -3,14 +3,10 @@
 The stream keeps, per scope, location and day, the running score sum and post
 count in the state store (checkpointed, so a restart neither loses nor
 double-counts rows). Each micro-batch emits the keys it touched (update mode)
-with their new absolute values, and the sink writes them into the batch's own
-epoch folder of the result table. The current result is, per key, the row of
-the latest epoch: a late row -- dated days before it arrives -- simply gives
-its own day a newer row.
-
-A failure at any point is harmless: a batch that did not commit is replayed
-and rewrites its epoch folder with the same rows, and no earlier epoch is ever
-touched.
+with their new absolute values, and the sink stores them in a folder of the
+batch's own. The current result is, per key, the row of the latest batch: a late
+row -- dated days before it arrives -- simply gives its own day a newer row.
+``merge_daily_results`` folds the batches into one base from time to time.
 """
 
 from __future__ import annotations
@@ -22,6 +18,7 @@ from pyspark.sql import types as T
 from postpulse.operators.dedup import keep_first
 from postpulse.operators.scoring import scope_rows, scored_posts
 from postpulse.schemas import LANDING_SCHEMA
+from postpulse.sources.batches import merge_batches, read_batches, write_batch
 
 STATE_SCHEMA = T.StructType(
     [
@@ -30,6 +27,7 @@ STATE_SCHEMA = T.StructType(
         T.StructField("date", T.DateType()),
         T.StructField("score_sum", T.DoubleType()),
         T.StructField("count", T.LongType()),
+        T.StructField("epoch", T.LongType()),
     ]
 )
 
@@ -41,10 +39,10 @@ def running_daily_sums(stream: DataFrame, scorer=None) -> DataFrame:
     )
 
 
-def write_epoch(batch: DataFrame, epoch_id: int, result_path: str) -> None:
-    """Store one micro-batch's updated keys in its own epoch folder."""
-    updates = batch.select(*STATE_SCHEMA.fieldNames())
-    updates.write.mode("overwrite").parquet(f"{result_path}/epoch={epoch_id}")
+def write_updates(batch: DataFrame, epoch: int, result_path: str) -> None:
+    """Store one micro-batch's updated keys with the number of the batch."""
+    write_batch(batch.withColumn("epoch", F.lit(epoch).cast("bigint")).select(*STATE_SCHEMA.fieldNames()),
+                result_path, epoch)
 
 
 def start_daily_stream(
@@ -52,7 +50,7 @@ def start_daily_stream(
     source_path: str,
     result_path: str,
     checkpoint_path: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = 1000,
     scorer=None,
     available_now: bool = True,
 ):
@@ -64,22 +62,25 @@ def start_daily_stream(
         running_daily_sums(stream, scorer)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(lambda df, epoch: write_epoch(df, epoch, result_path))
+        .foreachBatch(lambda df, epoch: write_updates(df, epoch, result_path))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def current_daily_sums(spark: SparkSession, result_path: str) -> DataFrame:
-    """Per scope, location and day, the row of the latest epoch."""
-    schema = T.StructType(STATE_SCHEMA.fields + [T.StructField("epoch", T.LongType())])
-    epochs = spark.read.schema(schema).parquet(result_path)
-    return keep_first(epochs, ["scope", "location", "date"], [F.col("epoch").desc()]).drop("epoch")
+def latest_sums(rows: DataFrame) -> DataFrame:
+    """Per scope, location and day, the row of the latest batch."""
+    return keep_first(rows, ["scope", "location", "date"], [F.col("epoch").desc()])
+
+
+def merge_daily_results(spark: SparkSession, result_path: str) -> None:
+    """Fold all stored batches into one row per scope, location and day."""
+    merge_batches(spark, result_path, STATE_SCHEMA, latest_sums)
 
 
 def read_daily_results(spark: SparkSession, result_path: str) -> DataFrame:
     """The streamed results as ``scope, location, date, sentiment, count``."""
-    t = current_daily_sums(spark, result_path)
+    t = latest_sums(read_batches(spark, result_path, STATE_SCHEMA))
     return t.select(
         "scope", "location", "date", (F.col("score_sum") / F.col("count")).alias("sentiment"), "count"
     )

@@ -1,66 +1,42 @@
-"""A table of the newest copy of each located post, merged from a stream.
+"""A table of the newest copy of each located post, kept from a stream.
 
-Each micro-batch is reduced to its best copy per post id, then merged into the
-target table, which is partitioned into hash buckets of the id: only the
-buckets the batch touches are read, merged and rewritten (copy-on-write). A
-copy older than the stored one never replaces it, and replaying a batch gives
-the same table.
+Each micro-batch is reduced to its best copy per post id and stored in a folder of its
+own; readers take the newest copy of each id over all folders. So a copy older than a
+stored one never replaces it, no batch rewrites earlier ones, and a stop loses nothing.
+``merge_post_table`` folds the batches into one base from time to time.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from postpulse.operators.dedup import newest_post_copies
-from postpulse.session import reliable_checkpoint
-from postpulse.sources.files import path_exists
-
-DEFAULT_BUCKETS = 64
-
-
-def id_bucket(buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int")
-
-
-def merge_newest(batch: DataFrame, target_path: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    spark = batch.sparkSession
-    best = newest_post_copies(batch).withColumn("bucket", id_bucket(buckets))
-    touched = [r[0] for r in best.select("bucket").distinct().collect()]  # at most `buckets` values
-    if not touched:
-        return
-    if path_exists(spark, target_path):
-        existing = spark.read.schema(best.schema).parquet(target_path).where(F.col("bucket").isin(*touched))
-        # Cut the read of the target before its buckets are overwritten.
-        merged = reliable_checkpoint(newest_post_copies(existing.unionByName(best)))
-    else:
-        merged = best
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(target_path)
-    )
+from postpulse.sources.batches import merge_batches, read_batches, write_batch
 
 
 def start_post_upsert_stream(
     spark: SparkSession,
     source_path: str,
-    schema,
+    schema: T.StructType,
     target_path: str,
     checkpoint_path: str,
-    buckets: int = DEFAULT_BUCKETS,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = 1000,
     available_now: bool = True,
 ):
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_path)
     writer = (
         stream.writeStream.option("checkpointLocation", checkpoint_path)
-        .foreachBatch(lambda df, _epoch: merge_newest(df, target_path, buckets))
+        .foreachBatch(lambda df, batch_id: write_batch(newest_post_copies(df), target_path, batch_id))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def read_post_table(spark: SparkSession, target_path: str) -> DataFrame:
-    return spark.read.parquet(target_path).drop("bucket")
+def merge_post_table(spark: SparkSession, target_path: str, schema: T.StructType) -> None:
+    """Fold all stored batches into one copy per post."""
+    merge_batches(spark, target_path, schema, newest_post_copies)
+
+
+def read_post_table(spark: SparkSession, target_path: str, schema: T.StructType) -> DataFrame:
+    return newest_post_copies(read_batches(spark, target_path, schema))

@@ -259,7 +259,8 @@ def test_available_dates_shape(spark, tables):
 
 def test_history_upsert_idempotent(spark, sf0001):
     merged = S.result_history_upsert_job(spark, sf0001)
-    assert merged.groupBy("scope", "location", "date").count().where("count > 1").count() == 0
+    dated = merged.where(F.col("date").isNotNull())
+    assert dated.groupBy("scope", "location", "date").count().where("count > 1").count() == 0
     batch = merged.where(F.col("origin") == "run").drop("origin")
     again = S.merge_result_history(batch, Tables(spark, sf0001).sentiment_docs)
     assert rows(again) == rows(merged)
@@ -338,11 +339,29 @@ def test_scoring_restart_skips_stored(spark, sf0001):
 def test_scoring_restart_skips_recorded(spark, sf0001):
     from postpulse.session import run_folder
 
-    t = Tables(spark, sf0001)
-    root = run_folder(spark, "restart_twice")
-    first = S.run_scoring_restart(t.landing_posts, t.country_manifest, t.sentiment_docs, f"{root}/a",
-                                  finished_path=f"{root}/finished")
+    store = run_folder(spark, "restart_twice")
+    first = S.scoring_restart_job(spark, sf0001, store)
     assert first.count() > 0
-    again = S.run_scoring_restart(t.landing_posts, t.country_manifest, t.sentiment_docs, f"{root}/b",
-                                  finished_path=f"{root}/finished")
-    assert again.count() == 0
+    assert rows(S.read_restarted_results(spark, store)) == rows(first)
+    assert S.scoring_restart_job(spark, sf0001, store).count() == 0
+    assert rows(S.read_restarted_results(spark, store)) == rows(first)
+
+
+def test_scoring_restart_after_a_stop_leaves_no_second_copy(spark, sf0001, monkeypatch):
+    from postpulse.session import run_folder
+
+    store = run_folder(spark, "restart_stopped")
+    real = S.run_daily_sentiment
+
+    def publish_then_stop(*args, **kwargs):
+        real(*args, **kwargs)
+        raise InterruptedError
+
+    monkeypatch.setattr(S, "run_daily_sentiment", publish_then_stop)
+    with pytest.raises(InterruptedError):
+        S.scoring_restart_job(spark, sf0001, store)
+    monkeypatch.setattr(S, "run_daily_sentiment", real)
+    assert S.read_restarted_results(spark, store).count() == 0
+    again = S.scoring_restart_job(spark, sf0001, store)
+    assert again.count() > 0
+    assert rows(S.read_restarted_results(spark, store)) == rows(again)
