@@ -27,7 +27,13 @@ def folder_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()] if fs.exists(hpath) else []
 
 
-def replace_partitions(writer: DataFrameWriter) -> DataFrameWriter:
-    """Overwrite only the partitions present in the written data, so that two runs that
-    write different partitions of a new folder at once keep each other's."""
+def replace_partitions(writer: DataFrameWriter, spark: SparkSession, path: str) -> DataFrameWriter:
+    """Overwrite only the partitions present in the written data.
+
+    A folder that does not exist yet has nothing to replace, so the first write appends:
+    that saves moving each partition folder, and deletes nothing that another run writes
+    there meanwhile.
+    """
+    if not path_exists(spark, path):
+        return writer.mode("append")
     return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
