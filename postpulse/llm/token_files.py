@@ -13,6 +13,7 @@ level its chunks (uint8), bitmap (uint8) and directory (uint64).
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -104,7 +105,7 @@ def library_encoder(tokenizer_json: str) -> WordwiseEncoder:
 
     def encode(pieces: list[str]) -> list[bytes]:
         found = tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+        return [array("I", x.ids).tobytes() for x in found]
 
     return WordwiseEncoder(encode, vocabulary(tokenizer_json).special, library_splitter(tokenizer_json))
 

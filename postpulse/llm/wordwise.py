@@ -3,29 +3,45 @@
 A byte-level tokenizer first splits a text into pieces (a word with the space
 before it, a run of digits, a run of signs, white space) and then merges bytes
 inside each piece only. A text's ids are therefore the concatenation of its
-pieces' ids. Texts are cut at single spaces, which is always a piece boundary
-when the character before the space isn't white space itself; the ids of each
-cut are remembered, so only words not seen before reach the encoder.
+pieces' ids. The ids of each piece are remembered, so only words not seen before
+reach the encoder.
 """
 
 from __future__ import annotations
 
 import json
+import re
+import unicodedata
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import regex
 
-#: How a byte-level tokenizer splits a text into pieces.
-PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 #: Letters, digits and marks whose class differs between Unicode versions lie outside these ranges.
-SETTLED = regex.compile(r"[\x00-՗‐-⁯₠-₿　-ゖァ-ヺ一-龥가-힣\U0001F300-\U0001F64F]*")
+SETTLED = r"\x00-՗‐-⁯₠-₿　-ゖァ-ヺ一-龥가-힣\U0001F300-\U0001F64F"
+SPACES = r"\t-\r \x85\xa0\u2028\u2029\u202f\u205f\u3000"
+CHARS_AT_ONCE = 4_000_000
 
-LONG_CUT = 64
-CHARS_AT_ONCE = 1_000_000
+
+def settled_of_kind(kind: str) -> str:
+    """Ranges, for a pattern, of the settled characters in a general category such as L."""
+    known = re.findall(f"[{SETTLED}]", "".join(map(chr, range(0x20000))))
+    codes = np.array([ord(c) for c in known if unicodedata.category(c)[0] == kind])
+    runs = np.split(codes, np.flatnonzero(np.diff(codes) > 1) + 1)
+    return "".join(f"{chr(run[0])}-{chr(run[-1])}" for run in runs)
+
+
+@lru_cache(maxsize=1)
+def piece_patterns() -> tuple[re.Pattern, re.Pattern]:
+    """How a byte-level tokenizer splits a text into pieces, and the texts for which that pattern is right."""
+    letters, digits = settled_of_kind("L"), settled_of_kind("N")
+    pieces = (
+        rf" ?[{letters}]+|'(?:[stmd]|re|ve|ll)| ?[{digits}]+| ?[^{SPACES}{letters}{digits}]+"
+        rf"|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+"
+    )
+    return re.compile(pieces), re.compile(f"[{SETTLED}]*")
 
 
 def byte_letters() -> dict[str, int]:
@@ -74,76 +90,38 @@ class WordwiseEncoder:
         self.split_rare = split_rare
         self.special = special
         names = sorted(special, key=len, reverse=True)
-        self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, names)) + ")") if names else None
+        self.special_pattern = re.compile("(" + "|".join(map(re.escape, names)) + ")") if names else None
         self.remembered = remembered
         self.pieces: dict[str, bytes] = {}
-        self.cuts: dict[str, bytes] = {}
 
     def _split(self, text: str) -> list[str]:
-        return PIECES.findall(text) if SETTLED.fullmatch(text) else self.split_rare(text)
-
-    def _split_cuts(self, cuts: list[str]) -> dict[str, list[str]]:
-        """The pieces of each cut, the space before it included.
-
-        Cuts are split together, except those whose white space would run into the next.
-        """
-        open_ended = [cut for cut in cuts if not cut or cut[-1].isspace()]
-        closed = [cut for cut in cuts if cut and not cut[-1].isspace()]
-        pieces = self._split("".join(" " + cut for cut in closed))
-        starts = [k for k, piece in enumerate(pieces) if piece[0] == " "]
-        ends = [*starts[1:], len(pieces)]
-        out = {cut: pieces[a:b] for cut, a, b in zip(closed, starts, ends[: len(starts)], strict=True)}
-        return out | {cut: self._split(" " + cut) for cut in open_ended}
-
-    def _learn(self, wanted: Iterable[list[str]]) -> None:
-        used = set().union(*wanted)
-        if len(self.pieces) > self.remembered:
-            self.pieces = {piece: self.pieces[piece] for piece in used & self.pieces.keys()}
-        new = list(used - self.pieces.keys())
+        pieces, settled = piece_patterns()
+        return pieces.findall(text) if settled.fullmatch(text) else self.split_rare(text)
+
+    def _ids_of(self, pieces: list[str]) -> list[bytes]:
+        """The ids of distinct pieces; only those not remembered are encoded."""
+        known = self.pieces
+        if len(known) > self.remembered:
+            known = self.pieces = {piece: known[piece] for piece in pieces if piece in known}
+        new = [piece for piece in pieces if piece not in known]
         if new:
-            self.pieces.update(zip(new, self.encode_pieces(new), strict=True))
+            known.update(zip(new, self.encode_pieces(new), strict=True))
+        return [*map(known.__getitem__, pieces)]
 
     def _encode_plain(self, texts: list[str]) -> list[bytes]:
         """Texts without special tokens.
 
-        Arrow cuts the texts and numbers the distinct cuts, so Python handles each of
-        those once. The ids of all cuts in a row are then one buffer, and a text's ids
-        a slice of it.
+        Arrow numbers the distinct pieces, so Python looks up each of those once. The ids
+        of all pieces in a row are then one buffer, and a text's ids a slice of it.
         """
-        lists = pc.split_pattern(pa.array(texts, pa.string()), " ")
-        ends = lists.offsets.to_numpy()
-        starts, lasts = ends[:-1], ends[1:] - 1
-        numbered = lists.values.dictionary_encode()
-        distinct = numbered.dictionary.to_pylist()
-        if len(self.cuts) > self.remembered:
-            self.cuts = {cut: self.cuts[cut] for cut in distinct if cut in self.cuts}
-        cuts, which = self.cuts, numbered.indices.to_numpy().astype(np.int64)
-        new = self._split_cuts([cut for cut in distinct if cut not in cuts])
-        # White space before a space runs into it: such a text isn't cut, but split as a whole.
-        runs_on = np.fromiter((not cut or cut[-1].isspace() for cut in distinct), bool, len(distinct))[which]
-        runs_on[lasts] = False
-        leading = starts[[text[:1] == " " for text in texts]] if texts else starts
-        runs_on[leading] = False
-        loose = np.unique(np.searchsorted(ends, np.flatnonzero(runs_on), side="right") - 1).tolist()
-        firsts = [self._split(text.partition(" ")[0]) for text in texts]
-        whole = [self._split(texts[i]) for i in loose]
-        self._learn([*new.values(), *firsts, *whole])
-        piece = self.pieces.__getitem__
-        cuts.update((cut, b"".join(map(piece, parts))) for cut, parts in new.items())
-        # Only a text's first cut has no space before it.
-        which[starts] = len(distinct) + np.arange(len(texts))
-        ids = [*map(cuts.__getitem__, distinct), *(b"".join(map(piece, parts)) for parts in firsts)]
-        joined = pa.array(ids, pa.binary()).take(pa.array(which))
-        _, offsets, data = joined.buffers()
-        bounds = np.frombuffer(offsets, np.int32, len(which) + 1)[ends].tolist()
+        split = [self._split(text) for text in texts]
+        numbered = pa.array([*chain.from_iterable(split)], pa.large_string()).dictionary_encode()
+        ids = pa.array(self._ids_of(numbered.dictionary.to_pylist()), pa.large_binary()).take(numbered.indices)
+        _, offsets, data = ids.buffers()
+        ends = np.cumsum([0, *map(len, split)])
+        bounds = np.frombuffer(offsets, np.int64, len(ids) + 1)[ends].tolist()
         data = memoryview(data) if data is not None else b""
-        out = [bytes(data[a:b]) for a, b in zip(bounds, bounds[1:], strict=False)]
-        for i, parts in zip(loose, whole, strict=True):
-            out[i] = b"".join(map(piece, parts))
-        for cut in new:
-            if len(cut) > LONG_CUT:
-                del cuts[cut]
-        return out
+        return [bytes(data[a:b]) for a, b in pairwise(bounds)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if self.special_pattern is None or not any(name in text for name in self.special for text in texts):
