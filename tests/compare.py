@@ -8,7 +8,7 @@ import duckdb
 
 TABLES = (
     "landing_posts", "geo_posts", "cities", "search_terms", "country_manifest", "stop_words",
-    "post_annotations", "sentiment_labels", "sentiment_docs", "api_responses",
+    "post_annotations", "sentiment_labels", "sentiment_docs", "api_responses", "collection_log",
 )
 
 
