@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from postpulse.plans import post_jobs, review_jobs
+from postpulse.plans import incremental, post_jobs, review_jobs
 from postpulse.plans.model import holdout_split, usable_labels
 from tests.compare import assert_same
 
@@ -11,6 +11,7 @@ CASES = [
     (review_jobs.model_version_shift_job, review_jobs.MODEL_VERSION_SHIFT_SQL),
     (review_jobs.collection_coverage_job, review_jobs.COLLECTION_COVERAGE_SQL),
     (review_jobs.topic_list_impact_job, review_jobs.TOPIC_LIST_IMPACT_SQL),
+    (incremental.incremental_daily_run_job, incremental.INCREMENTAL_DAILY_RUN_SQL),
 ]
 
 
