@@ -92,7 +92,7 @@ class TrieEncoder:
         """Each word's ids as little-endian 32-bit integers, in the order given."""
         steps, endings, code, follows = self.steps, self.endings, self.code, self.follows
         never = len(self.rank)
-        if len(follows) > 1_000_000:
+        if len(follows) > 300_000:
             follows.clear()
         out = [b""] * len(words)
         # By prefix length: the automaton's state, the last token, all ids.
@@ -124,11 +124,15 @@ class TrieEncoder:
 
 @lru_cache(maxsize=2)
 def text_encoder(tokenizer_json: str) -> WordwiseEncoder:
-    """One encoder per Python worker, so tasks share the words it has learnt."""
+    """One encoder per Python worker, as its trie takes a while to build."""
     known = vocabulary(tokenizer_json)
     trie = TrieEncoder(known)
     return WordwiseEncoder(
-        lambda pieces: trie.encode([p.encode() for p in pieces]), known.special, library_splitter(tokenizer_json)
+        lambda pieces: trie.encode([p.encode() for p in pieces]),
+        known.special,
+        library_splitter(tokenizer_json),
+        remembered=300_000,
+        chars_at_once=1_000_000,
     )
 
 
@@ -145,6 +149,7 @@ def encode_column(spark: SparkSession, text: Column, tokenizer_json: str) -> Col
         encoder = text_encoder(shipped.value)
         for texts in batches:
             yield pd.Series(list(encoder.encode_all(texts)), dtype=object)
+        encoder.pieces = {}  # Workers outlive their tasks; the words of one shouldn't pile up.
 
     return encode(text)
 

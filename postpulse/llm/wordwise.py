@@ -22,7 +22,6 @@ import pyarrow as pa
 #: Letters, digits and marks whose class differs between Unicode versions lie outside these ranges.
 SETTLED = r"\x00-՗‐-⁯₠-₿　-ゖァ-ヺ一-龥가-힣\U0001F300-\U0001F64F"
 SPACES = r"\t-\r \x85\xa0\u2028\u2029\u202f\u205f\u3000"
-CHARS_AT_ONCE = 4_000_000
 
 
 def settled_of_kind(kind: str) -> str:
@@ -85,6 +84,7 @@ class WordwiseEncoder:
         special: dict[str, int],
         split_rare: Callable[[str], list[str]],
         remembered: int = 600_000,
+        chars_at_once: int = 4_000_000,
     ):
         self.encode_pieces = encode_pieces
         self.split_rare = split_rare
@@ -92,6 +92,7 @@ class WordwiseEncoder:
         names = sorted(special, key=len, reverse=True)
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, names)) + ")") if names else None
         self.remembered = remembered
+        self.chars_at_once = chars_at_once
         self.pieces: dict[str, bytes] = {}
 
     def _split(self, text: str) -> list[str]:
@@ -139,7 +140,7 @@ class WordwiseEncoder:
         for text in texts:
             held.append(text or "")
             size += len(held[-1])
-            if size >= CHARS_AT_ONCE:
+            if size >= self.chars_at_once:
                 yield from self.encode(held)
                 held, size = [], 0
         yield from self.encode(held)
@@ -151,12 +152,16 @@ def vocabulary(tokenizer_json: str) -> Vocabulary:
 
 
 @lru_cache(maxsize=2)
-def library_splitter(tokenizer_json: str):
-    """The tokenizers library's own split of a text into pieces."""
-    from tokenizers import Tokenizer
+def library_splitter(tokenizer_json: str) -> Callable[[str], list[str]]:
+    """The tokenizers library's own split of a text into pieces; few texts need it, so it loads when one does."""
 
-    pre_tokenizer = Tokenizer.from_str(tokenizer_json).pre_tokenizer
-    return lambda text: [text[a:b] for _, (a, b) in pre_tokenizer.pre_tokenize_str(text)]
+    @lru_cache(maxsize=1)
+    def pre_tokenizer():
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_str(tokenizer_json).pre_tokenizer
+
+    return lambda text: [text[a:b] for _, (a, b) in pre_tokenizer().pre_tokenize_str(text)]
 
 
 def read_tokenizer(path: str) -> str:
