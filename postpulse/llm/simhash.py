@@ -4,15 +4,18 @@ Every run of two words votes, as often as it occurs, on each of 128 bits; a bit
 set where the votes for it win. The share of differing bits estimates the angle
 between two texts' term vectors.
 
-To find all fingerprints within a radius r, they are cut into r + 2 blocks. Two
-that differ in at most r bits agree in at least two blocks, so one table for each
-pair of blocks, keyed by them, brings them together.
+How far two fingerprints may differ follows from the likeness of the texts to be
+found. To find all within a radius r, fingerprints are cut into r + n blocks. Two
+that differ in at most r bits agree in at least n blocks. They meet in the bucket of
+the first such block, and there in a table for the others. The more fingerprints
+there are, the larger n is.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from itertools import combinations
 
 import numpy as np
@@ -25,6 +28,9 @@ from postpulse.llm.words import CHARS_AT_ONCE, WordMemory, hash_words, mix, shin
 BITS = 128
 TERM_WORDS = 2
 TERMS_AT_ONCE = 1 << 16
+#: Comparisons that take as long as sorting one fingerprint into a table.
+SORTING = 300
+COMPARED_AT_ONCE = 1 << 18
 
 
 def fingerprints(texts: list[str], memory: WordMemory) -> np.ndarray:
@@ -132,42 +138,149 @@ def edited_fingerprints(docs: DataFrame, parts: int | None = None) -> DataFrame:
     return ordered.select("doc_id", "text", "part", "guest").mapInArrow(describe, columns)
 
 
-def near_fingerprints(found: DataFrame, radius: int = 3) -> DataFrame:
+def radius_for(likeness: float, recall: float = 0.99) -> int:
+    """The bits within which fingerprints of texts with that cosine lie with a chance of ``recall``."""
+    share = math.acos(likeness) / math.pi
+    radius, chance = 0, (1 - share) ** BITS
+    while chance < recall:
+        radius += 1
+        chance += math.comb(BITS, radius) * share**radius * (1 - share) ** (BITS - radius)
+    return radius
+
+
+def plan_agreeing(radius: int, n: int) -> int:
+    """In how many blocks ``n`` fingerprints are to agree before they are compared, for the least work."""
+
+    def work(agreeing: int) -> float:
+        blocks = radius + agreeing
+        return math.comb(blocks, agreeing) * (SORTING + n / 2 ** (BITS * agreeing / blocks + 1))
+
+    # With three blocks or more, a block and its number fit into 64 bits.
+    return min(range(max(1, 3 - radius), 6), key=work)
+
+
+def cut(values: np.ndarray, blocks: int) -> np.ndarray:
+    """The numbers that the bits of each row of 16 bytes make, a column for each block."""
+    starts = np.arange(blocks) * BITS // blocks
+    place = np.arange(BITS) - np.repeat(starts, np.diff(starts, append=BITS))
+    return np.add.reduceat(np.unpackbits(values, axis=1) * (np.uint64(1) << place.astype(np.uint64)), starts, axis=1)
+
+
+def close_pairs(values: np.ndarray, first: int, radius: int, agreeing: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Pairs of rows within ``radius`` bits, and their differing bits, among rows that agree in block ``first``.
+
+    Pairs that agree in an earlier block are left out, and each other pair comes once:
+    from the table of the first blocks in which it agrees.
+    """
+    blocks = cut(values, radius + agreeing)
+    for others in combinations(range(first + 1, radius + agreeing), agreeing - 1):
+        key = np.zeros(len(values), np.uint64)
+        for k in others:
+            key = mix(key + blocks[:, k])
+        order = np.argsort(key) if others else np.arange(len(key))
+        low, high = values.view(np.uint64)[order].T.copy()
+        passed = [k for k in range(max(others, default=first)) if k != first and k not in others]
+        ends = [*(np.flatnonzero(np.diff(key[order])) + 1).tolist(), len(key)]
+        for start, end in zip([0, *ends], ends, strict=False):
+            rows = max(1, COMPARED_AT_ONCE // max(1, end - start))
+            for at in range(start, end - 1, rows):
+                side = slice(at, min(at + rows, end))
+                # Hardly any pair that is too far apart passes with one half of the bits.
+                i, j = np.divmod(np.flatnonzero(np.bitwise_count(low[side, None] ^ low[at:end]) <= radius), end - at)
+                i, j = at + i[i < j], at + j[i < j]
+                differing = np.bitwise_count(low[i] ^ low[j]) + np.bitwise_count(high[i] ^ high[j])
+                near = differing <= radius
+                a, b = order[i[near]], order[j[near]]
+                new = (blocks[a][:, passed] != blocks[b][:, passed]).all(axis=1)
+                if new.any():
+                    yield a[new], b[new], differing[near][new]
+
+
+def compare_buckets(sizes: DataFrame, radius: int, n: int, report: Callable[..., dict[str, list]], columns: str) -> DataFrame:
+    """What ``report`` makes of the close pairs of each bucket of ``sizes`` (fingerprint, copies).
+
+    It gets the bucket's fingerprints, their copies and the pairs. ``n`` is about the number of rows.
+    """
+    agreeing = plan_agreeing(radius, n)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = np.frombuffer(bytes.fromhex("".join(batch.column(0).to_pylist())), np.uint8).reshape(-1, BITS // 8)
+            blocks, rows = cut(values, radius + agreeing), pa.array([x.tobytes() for x in values], pa.binary())
+            for k in range(radius + 1):
+                bucket = (blocks[:, k] * np.uint64(BITS) + np.uint64(k)).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(bucket), rows, batch.column(1)], ["bucket", "value", "copies"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bucket, held = None, []
+
+        def finish() -> Iterator[pa.RecordBatch]:
+            rows = pa.Table.from_batches(held)
+            if len(rows) > 1:
+                values = np.frombuffer(b"".join(rows["value"].to_pylist()), np.uint8).reshape(-1, BITS // 8)
+                found = report(values, rows["copies"].to_numpy(), close_pairs(values, bucket % BITS, radius, agreeing))
+                yield pa.RecordBatch.from_pydict(found)
+
+        for batch in batches:
+            buckets = batch.column(0).to_numpy()
+            cuts = [0, *(np.flatnonzero(buckets[1:] != buckets[:-1]) + 1).tolist(), len(buckets)]
+            for a, b in zip(cuts, cuts[1:], strict=False):
+                if a < b and int(buckets[a]) != bucket:
+                    if held:
+                        yield from finish()
+                    bucket, held = int(buckets[a]), []
+                if a < b:
+                    held.append(batch.slice(a, b - a))
+        if held:
+            yield from finish()
+
+    dealt = sizes.select("fingerprint", "copies").mapInArrow(deal, "bucket long, value binary, copies long")
+    return dealt.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(compare, columns)
+
+
+def near_fingerprints(found: DataFrame, radius: int) -> DataFrame:
     """All pairs of different values of ``fingerprint`` (hex) that differ in at most ``radius`` bits.
 
-    Equal fingerprints are one value, so copies make no pairs. A pair comes from the
-    table of the first two blocks in which it agrees, and so only once. Nulls pair
-    with nothing.
+    Equal fingerprints are one value, so copies make no pairs. Nulls pair with nothing.
     """
-    digits = BITS // 4
-    cuts = [digits * i // (radius + 2) for i in range(radius + 3)]
-    block = lambda side, i: F.substring(F.col(f"{side}.fingerprint"), cuts[i] + 1, cuts[i + 1] - cuts[i])
-    values = found.select("fingerprint").dropna().distinct()
-    tables = F.explode(
-        F.array(*(F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.concat(block("v", i), block("v", j)).alias("blocks")) for i, j in combinations(range(radius + 2), 2)))
-    )
-    keyed = values.alias("v").select("fingerprint", tables.alias("t")).select("fingerprint", "t.*")
-    a, b = keyed.alias("a"), keyed.alias("b")
-    word = lambda side, k: F.conv(F.substring(F.col(f"{side}.fingerprint"), 8 * k + 1, 8), 16, 10).cast("long")
-    differing = sum(F.bit_count(word("a", k).bitwiseXOR(word("b", k))) for k in range(BITS // 32))
-    earlier = [(F.col("a.j") > k) & (F.col("a.i") != k) & (block("a", k) == block("b", k)) for k in range(radius + 2)]
-    first_table = ~F.greatest(*earlier)
-    same = (F.col("a.i") == F.col("b.i")) & (F.col("a.j") == F.col("b.j")) & (F.col("a.blocks") == F.col("b.blocks"))
-    return (
-        a.join(b, same & (F.col("a.fingerprint") < F.col("b.fingerprint")) & first_table)
-        .select(F.col("a.fingerprint").alias("fingerprint"), F.col("b.fingerprint").alias("other"), differing.alias("differing"))
-        .filter(F.col("differing") <= radius)
-    )
+
+    def pairs(values: np.ndarray, copies: np.ndarray, close: Iterator) -> dict[str, list]:
+        names = [x.tobytes().hex() for x in values]
+        rows = [(*sorted((names[a], names[b])), int(d)) for part in close for a, b, d in zip(*part, strict=True)]
+        return {name: pa.array([row[k] for row in rows], kind) for k, (name, kind) in enumerate((("fingerprint", pa.string()), ("other", pa.string()), ("differing", pa.int64())))}
+
+    sizes = found.select("fingerprint").dropna().distinct().withColumn("copies", F.lit(1).cast("long"))
+    return compare_buckets(sizes, radius, found.count(), pairs, "fingerprint string, other string, differing long")
 
 
-def fingerprint_report(docs: DataFrame, folder: str, radius: int = 3) -> DataFrame:
-    """``edited_fingerprints`` with n_near: other documents within ``radius`` bits, copies included."""
+def near_counts(sizes: DataFrame, radius: int, n: int) -> DataFrame:
+    """For ``sizes`` (fingerprint, copies): the copies of other fingerprints within ``radius`` bits, as ``others``.
+
+    A fingerprint has a row for each bucket in which it is close to another.
+    """
+
+    def count(values: np.ndarray, copies: np.ndarray, close: Iterator) -> dict[str, list]:
+        others = np.zeros(len(values), np.int64)
+        for a, b, _ in close:
+            np.add.at(others, a, copies[b])
+            np.add.at(others, b, copies[a])
+        some = np.flatnonzero(others)
+        return {"fingerprint": pa.array([values[i].tobytes().hex() for i in some], pa.string()), "others": pa.array(others[some])}
+
+    return compare_buckets(sizes, radius, n, count, "fingerprint string, others long")
+
+
+def fingerprint_report(docs: DataFrame, folder: str, likeness: float = 0.955) -> DataFrame:
+    """``edited_fingerprints`` with n_near: other documents that are near copies, themselves copied or not.
+
+    Of the pairs whose word pairs have a cosine of ``likeness``, 99% are counted, and of
+    closer ones more. The default is that of texts whose runs of five words have a
+    Jaccard similarity of 0.8, as when one word in 45 is replaced.
+    """
     edited_fingerprints(docs).write.parquet(f"{folder}/fingerprints.parquet")
     found = docs.sparkSession.read.parquet(f"{folder}/fingerprints.parquet")
     sizes = found.groupBy("fingerprint").agg(F.count("*").alias("copies"))
-    pairs = near_fingerprints(found, radius).select("fingerprint", "other")
-    both = pairs.union(pairs.select("other", "fingerprint")).join(sizes.withColumnRenamed("fingerprint", "other"), "other")
-    near = both.groupBy("fingerprint").agg(F.sum("copies").alias("others"))
+    near = near_counts(sizes, radius_for(likeness), found.count()).groupBy("fingerprint").agg(F.sum("others").alias("others"))
     near = sizes.join(near, "fingerprint", "left").select("fingerprint", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_near"))
     columns = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next", "n_near"]
     return found.join(near, "fingerprint").select(*columns)

@@ -72,6 +72,34 @@ def test_block_tables_find_all_pairs(spark, radius):
     assert found == want
 
 
+def test_near_copies_with_a_few_edited_words_are_counted(spark):
+    """Made-up texts, each with a copy in which one word in 50 is replaced."""
+    rng, rows = random.Random(4), []
+    for i in range(150):
+        text = words(rng, rng.choice([100, 250]), f"t{i % 7}x").split()
+        near = list(text)
+        for k in rng.sample(range(len(text)), len(text) // 50):
+            near[k] = "edited"
+        rows += [(2 * i, " ".join(text)), (2 * i + 1, " ".join(near))]
+    found = simhash.fingerprint_report(spark.createDataFrame(rows, "doc_id long, text string"), run_folder(spark, "prints")).collect()
+    assert len(found) == 300 and max(r.n_near for r in found) == 1
+    assert sum(r.n_near for r in found) >= 0.98 * 300
+
+
+@pytest.mark.parametrize("agreeing", [1, 2, 3])
+def test_every_plan_finds_the_same_pairs(agreeing):
+    rng = np.random.default_rng(agreeing)
+    values = np.repeat(rng.integers(0, 256, (30, 16), np.uint8), 3, axis=0)
+    values ^= np.packbits(rng.random((90, 128)) < 0.05, axis=1)
+    blocks, found = simhash.cut(values, 12 + agreeing), []
+    for first in range(13):
+        for value in set(blocks[:, first].tolist()):
+            rows = np.flatnonzero(blocks[:, first] == value)
+            for a, b, _ in simhash.close_pairs(values[rows], first, 12, agreeing):
+                found += [tuple(sorted(x)) for x in zip(rows[a].tolist(), rows[b].tolist(), strict=True)]
+    assert sorted(found) == [(a, b) for a, b in combinations(range(90), 2) if np.bitwise_count(values[a] ^ values[b]).sum() <= 12]
+
+
 def test_likeness_follows_shared_text():
     memory, rng = WordMemory(hash_words), random.Random(1)
     a, b = words(rng, 400), words(rng, 400)
