@@ -28,9 +28,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def mix_kinds(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Thin out toxic and junk documents to their target shares."""
+    """Thin out toxic and junk documents to their target shares; clean ones may exceed theirs."""
     labels = jobs.label_domains(Tables(spark, tables_dir).load("labels"))
-    return mixing.mix(docs, labels, TARGETS, run_folder(spark, "mixing"), most=1.0)
+    return mixing.mix(docs, labels, TARGETS, run_folder(spark, "mixing"), most=1.0, open_ended=("clean",))
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

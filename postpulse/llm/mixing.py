@@ -42,7 +42,7 @@ def rate(gaps: list[list[float]], keep: float, least: float, most: float) -> Col
 
 def fit_rates(
     posteriors: DataFrame, targets: list[float], least: float = 0.0, most: float = 8.0,
-    keep: float = 0.001, steps: int = 40, close: float = 0.0005,
+    keep: float = 0.001, steps: int = 40, close: float = 0.0005, open_ended: tuple[int, ...] = (),
 ) -> Column:
     """Rates, between ``least`` and ``most``, as a column over ``posteriors`` (shares, n_words).
 
@@ -50,7 +50,8 @@ def fit_rates(
     (shares of all words), each relative to the words that the domain has, plus
     ``keep`` times the words' mean squared change from a rate of 1. Ends when no
     domain's share changes by more than ``close`` in a step, or after ``steps`` steps.
-    A domain without words is left out. An empty table, or one without words, keeps
+    A domain without words is left out, and so is what a domain whose number is in
+    ``open_ended`` has above its target. An empty table, or one without words, keeps
     a rate of 1.
     """
     goal = [t / sum(targets) for t in targets]
@@ -67,7 +68,8 @@ def fit_rates(
         if before and max(abs(a - b) for a, b in zip(now, before, strict=True)) < close:
             break
         # Relative to what each domain has, the squared gaps curve by no more than 1.
-        gaps.append([(n - g) / h if h else 0.0 for n, g, h in zip(now, goal, had, strict=True)])
+        over = [min(n - g, 0.0) if k in open_ended else n - g for k, (n, g) in enumerate(zip(now, goal, strict=True))]
+        gaps.append([gap / h if h else 0.0 for gap, h in zip(over, had, strict=True)])
         before = now
     return rate(gaps, keep, least, most)
 
@@ -96,7 +98,13 @@ def repeat_by_rate(posteriors: DataFrame, rate: Column, seed: int = 7) -> DataFr
     return rated.select("doc", F.explode(F.array_repeat(F.lit(0), copies.cast("int")))).select("doc")
 
 
-def mix(docs: DataFrame, labels: DataFrame, targets: dict[str, float], folder: str, least: float = 0.0, most: float = 8.0) -> DataFrame:
-    """``docs`` repeated or thinned out by their rates; with ``most`` at 1 no row is repeated."""
+def mix(
+    docs: DataFrame, labels: DataFrame, targets: dict[str, float], folder: str, least: float = 0.0, most: float = 8.0, open_ended: tuple[str, ...] = ()
+) -> DataFrame:
+    """``docs`` repeated or thinned out by their rates; with ``most`` at 1 no row is repeated.
+
+    Domains in ``open_ended`` may exceed their targets: their surplus lowers no rate.
+    """
     found = domain_posteriors(docs, labels, list(targets), folder)
-    return repeat_by_rate(found, fit_rates(found, list(targets.values()), least, most)).select("doc.*")
+    rates = fit_rates(found, list(targets.values()), least, most, open_ended=tuple(list(targets).index(name) for name in open_ended))
+    return repeat_by_rate(found, rates).select("doc.*")

@@ -145,6 +145,16 @@ def test_mixing_meets_targets(spark, labelled):
     assert mixing.mix(docs.limit(0), labels, {"good": 1, "bad": 1}, run_folder(spark, "mix")).count() == 0
 
 
+def test_surplus_of_an_open_ended_domain_lowers_no_rate(spark):
+    shares = F.when(F.col("id") < 995, F.array(F.lit(1.0), F.lit(0.0))).otherwise(F.array(F.lit(0.0), F.lit(1.0)))
+    found = spark.range(1000).select(shares.alias("shares"), F.lit(10).alias("n_words"))
+    rates = mixing.fit_rates(found, [0.98, 0.02], most=1.0, open_ended=(0,))
+    assert found.agg(F.min(rates)).first()[0] == 1
+    thinned = mixing.fit_rates(found, [0.998, 0.002], most=1.0, open_ended=(0,))
+    rates = {r.good: r.rate for r in found.select(F.col("shares")[0].alias("good"), thinned.alias("rate")).distinct().collect()}
+    assert rates[1.0] == 1 and abs(rates[0.0] - 0.4) < 0.05
+
+
 def grams(text):
     split = (text or "").split()
     return {tuple(split[i : i + 5]) for i in range(max(1, len(split) - 4))} if split else {()}
