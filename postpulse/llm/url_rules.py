@@ -2,7 +2,7 @@
 
 FP-growth finds combinations of address tokens that often go with a bad label. A
 combination becomes a rule if enough labelled pages have it and most of them are
-bad. Each rule is filed under its rarest token, so an address meets only the rules
+bad. Tokens that occur on the same pages are mined as one. Each rule is filed under its rarest token, so an address meets only the rules
 that one of its tokens can bring up. Stated rules for hosts and paths come first.
 """
 
@@ -31,42 +31,43 @@ def path(url: Column) -> Column:
 
 
 def tokens(url: Column) -> Column:
-    """The distinct tokens of an address: its host and the domains above it, path words and query keys.
-
-    Numbers are left out, as they hardly occur twice.
-    """
+    """The distinct tokens of an address: its host and the domains above it, path words, numbers too, and query keys."""
     labels = F.split(host(url), r"\.")
     domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda k: F.concat(F.lit("host:"), F.array_join(F.slice(labels, k, F.size(labels)), ".")))
-    words = F.transform(F.regexp_extract_all(path(url), F.lit(r"(\p{L}[^/._\-]*)"), 1), lambda x: F.concat(F.lit("path:"), F.lower(x)))
+    words = F.transform(F.regexp_extract_all(path(url), F.lit(r"([^/._\-]+)"), 1), lambda x: F.concat(F.lit("path:"), F.lower(x)))
     keys = F.transform(F.regexp_extract_all(after_scheme(url), F.lit(r"[?&]([^=&#]+)"), 1), lambda x: F.concat(F.lit("key:"), x))
     return F.array_distinct(F.concat(domains, words, keys))
 
 
-def mine_rules(
-    labelled: DataFrame, least_pages: int = 20, least_share: float = 0.002, least_confidence: float = 0.6, common: float = 0.5
-) -> DataFrame:
+def mine_rules(labelled: DataFrame, least_pages: int = 20, least_confidence: float = 0.6) -> DataFrame:
     """Rules (parts, filed_under, confidence) from ``labelled`` (url, bad).
 
-    A rule's tokens occur together with a bad label on at least ``least_pages`` pages
-    and ``least_share`` of all; of the pages that have them at least
-    ``least_confidence`` are bad. Tokens on more than ``common`` of all pages say
-    nothing and are left out. Without enough pages there are no rules.
+    A rule's tokens occur together on at least ``least_pages`` bad pages, however many
+    are labelled; of the pages that have them at least ``least_confidence`` are bad,
+    and a larger share than of all pages. Without enough bad pages there are no rules.
     """
-    spark = labelled.sparkSession
-    items = labelled.dropna().withColumn("id", F.monotonically_increasing_id()).select("id", "bad", tokens(F.col("url")).alias("items"))
-    n = labelled.dropna().count()
-    if n < least_pages:
-        return spark.createDataFrame([], "parts array<string>, filed_under string, confidence double")
-    support = max(least_share, least_pages / n)
-    uses = items.select(F.explode("items").alias("token")).groupBy("token").count()
-    # At most 1 / common tokens a page can be that frequent, each on more than that share of pages.
-    frequent = [r[0] for r in uses.filter(F.col("count") > common * n).collect()]
-    kept = F.array_except("items", F.array(*map(F.lit, frequent)).cast("array<string>"))
-    baskets = items.select(F.when(F.col("bad"), F.array_append(kept, BAD)).otherwise(kept).alias("items"))
-    found = FPGrowth(itemsCol="items", minSupport=support, minConfidence=least_confidence).fit(baskets)
-    rules = found.associationRules.filter(F.col("consequent")[0] == BAD).select(F.col("antecedent").alias("parts"), "confidence")
-    parts = rules.select("parts", "confidence", F.explode("parts").alias("token")).join(uses, "token")
-    return parts.groupBy("parts").agg(F.min_by("token", F.struct("count", "token")).alias("filed_under"), F.first("confidence").alias("confidence"))
+    pages = labelled.dropna().select(F.monotonically_increasing_id().alias("id"), "bad", tokens(F.col("url")).alias("items"))
+    n, n_bad = pages.agg(F.count("*"), F.count_if("bad")).first()
+    if n_bad < least_pages:
+        return labelled.sparkSession.createDataFrame([], "parts array<string>, filed_under string, confidence double")
+    single = pages.select("id", "bad", F.explode("items").alias("token"))
+    who = F.sum(F.xxhash64("id").cast("decimal(20,0)")).alias("who")
+    uses = single.groupBy("token").agg(F.count("*").alias("n"), F.count_if("bad").alias("n_bad"), who).filter(F.col("n_bad") >= least_pages)
+    # Any of the tokens that occur on the same pages can stand for the others.
+    alike = uses.groupBy("n", "who").agg(F.min("token").alias("item"), F.sort_array(F.collect_list("token")).alias("tokens")).drop("who")
+    held = single.join(alike.select("item", F.explode("tokens").alias("token")), "token").groupBy("id", "bad").agg(F.collect_set("item").alias("items"))
+    baskets = held.filter("bad").select("items").cache()
+    # Half a page less, as the share times the number of pages is rounded up.
+    found = FPGrowth(itemsCol="items", minSupport=(least_pages - 0.5) / baskets.count()).fit(baskets).freqItemsets
+    baskets.unpersist()
+    parts = found.select(F.sort_array("items").alias("items"), "freq").select("items", "freq", F.explode("items").alias("item")).join(alike, "item")
+    rules = parts.groupBy("items", "freq").agg(F.sort_array(F.collect_list(F.struct("n", "item", "tokens"))).alias("parts"))
+    met = held.select(F.col("items").alias("has"), F.explode("items").alias("rarest")).join(rules.withColumn("rarest", F.col("parts")[0]["item"]), "rarest")
+    whole = met.filter(F.size(F.array_except("items", "has")) == 0).groupBy("items").agg(F.first("parts").alias("parts"), (F.first("freq") / F.count("*")).alias("confidence"))
+    sure = whole.filter((F.col("confidence") >= least_confidence) & (F.col("confidence") > n_bad / n))
+    longer = lambda made, part: F.flatten(F.transform(made, lambda start: F.transform(part["tokens"], lambda token: F.array_append(start, token))))
+    choices = F.aggregate("parts", F.array(F.array().cast("array<string>")), longer)
+    return sure.select(F.explode(choices).alias("parts"), "confidence").select("parts", F.col("parts")[0].alias("filed_under"), "confidence")
 
 
 def matched_pages(pages: DataFrame, rules: DataFrame) -> DataFrame:

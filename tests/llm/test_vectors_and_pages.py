@@ -96,3 +96,15 @@ def test_mined_and_stated_url_rules(spark):
     assert by_id[4] == ("a.org", "", None, "allow") and by_id[7] == ("notexample.org", "/es/", "org/", "allow")
     assert by_id[5] == by_id[6] == by_id[9] == ("", "", None, "allow")
     assert url_rules.judge_urls(pages.limit(0), spark.createDataFrame([], "url string, bad boolean"), stated).count() == 0
+
+
+def test_rules_for_few_and_for_most_pages(spark):
+    """Made-up addresses: a small bad host, one with most pages, and a bad folder with a number for a name."""
+    small = spark.range(30).selectExpr("concat('http://small.net/a', id) url", "true bad")
+    large = spark.range(18000).selectExpr("concat('http://large.com/b', id) url", "true bad")
+    folder = spark.range(25).selectExpr("concat('http://mixed.org/2024/c', id) url", "true bad")
+    good = spark.range(11000).selectExpr("concat('http://', if(id % 2 = 0, 'mixed.org', 'good.net'), '/d', id) url", "false bad")
+    rules = url_rules.mine_rules(small.union(large).union(folder).union(good))
+    urls = ["http://small.net/new", "http://large.com/new", "http://mixed.org/2024/new", "http://mixed.org/new", "http://good.net/new"]
+    pages = spark.createDataFrame([(url,) for url in urls], "url string")
+    assert {r.url for r in url_rules.matched_pages(pages, rules).collect()} == set(urls[:3])
