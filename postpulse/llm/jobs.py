@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.llm import bpe, embedding_join, mixing, near_duplicates, quality, shuffled_shards, simhash, token_files, url_rules, warc_zip
+from postpulse.llm import bpe, embedding_join, mixing, near_duplicates, quality, shuffled_shards, simhash, token_alignment, token_files, url_rules, warc_zip
 from postpulse.session import Tables, run_folder
 
 #: Share of all words wanted from each kind of document.
@@ -31,6 +31,10 @@ def byte_bpe_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def piece_model_path() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def label_domains(labels: DataFrame) -> DataFrame:
     """Labelled documents as toxic, junk or clean."""
     domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "junk").when(F.col("quality") == 1, "clean")
@@ -84,3 +88,8 @@ def url_verdicts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def shuffled_shards_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shuffled_shards.shard_report(Tables(spark, tables_dir).load("documents"), run_folder(spark, "shards"))
+
+
+def token_alignment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    docs = Tables(spark, tables_dir).load("documents")
+    return token_alignment.alignment_report(docs, run_folder(spark, "alignment"), byte_bpe_path(), piece_model_path())
