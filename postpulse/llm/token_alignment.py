@@ -32,6 +32,7 @@ from postpulse.llm.wordwise import read_tokenizer, vocabulary
 #: tokenizer has tokens that reach over such a place.
 WORDS = re.compile(r"\s+(?:\S+(?:[^\S ]\s*)?)*")
 REMEMBERED = 250_000
+ALIGNED_AT_ONCE = 16_000
 
 
 def gallop(wanted: np.ndarray, within: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
@@ -188,7 +189,9 @@ class Aligner:
         if len(self.known) > REMEMBERED:
             self.known = {word: self.known[word] for word in words if word in self.known}
         new = [word for word in words if word not in self.known]
-        self.known.update(zip(new, self.align(new), strict=True))
+        for k in range(0, len(new), ALIGNED_AT_ONCE):
+            some = new[k : k + ALIGNED_AT_ONCE]
+            self.known.update(zip(some, self.align(some), strict=True))
         found = [self.known[word] for word in words]
         at = numbered.indices.to_numpy()
         counts = np.array([len(x) for x in split], np.int64)
