@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.llm import bpe, embedding_join, mixing, near_duplicates, quality, shuffled_shards, simhash, token_alignment, token_files, url_rules, warc_zip
+from postpulse.llm import bpe, embedding_join, mixing, near_duplicates, quality, repeated_passages, shuffled_shards, simhash, token_alignment, token_files, url_rules, warc_zip
 from postpulse.session import Tables, run_folder
 
 #: Share of all words wanted from each kind of document.
@@ -93,3 +93,7 @@ def shuffled_shards_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_alignment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = Tables(spark, tables_dir).load("documents")
     return token_alignment.alignment_report(docs, run_folder(spark, "alignment"), byte_bpe_path(), piece_model_path())
+
+
+def repeated_passages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return repeated_passages.kept_digests(Tables(spark, tables_dir).load("documents"), run_folder(spark, "passages"))
