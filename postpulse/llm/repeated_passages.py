@@ -6,8 +6,8 @@ side followed by one from the second get one name, a hash of what they hold. So
 are the same in all texts and tasks, and whether a symbol arises depends on the words
 near it alone. Texts that share a passage share all symbols inside it but for its ends.
 
-Each window of so many words is represented by the least symbol name whose surroundings
-lie inside it. Spark then looks for shared symbols, compares what surrounds them as a
+Each window of so many words is represented by one symbol whose surroundings lie inside
+it, the one whose surroundings have the least hash. Spark then looks for shared symbols, compares what surrounds them as a
 whole, and only where that differs compares single windows.
 """
 
@@ -122,7 +122,10 @@ def spans(words: np.ndarray, sizes: np.ndarray, window: int, rounds: int) -> dic
     from_symbol = np.searchsorted(symbols.low, begins)
     to_symbol = np.searchsorted(symbols.high, begins + window, "right")
     sure = np.flatnonzero(from_symbol < to_symbol)
-    by_name = np.argsort(symbols.name, kind="stable")
+    # Frequent words are symbols too. Named with its surroundings, a symbol is as rare as those.
+    hashes = RangeHashes(words)
+    name = hashes(np.maximum(symbols.low, 0), np.minimum(symbols.high, len(words)))
+    by_name = np.argsort(name, kind="stable")
     order = np.empty_like(by_name)
     order[by_name] = np.arange(len(by_name))
     chosen = -1 - begins
@@ -132,8 +135,8 @@ def spans(words: np.ndarray, sizes: np.ndarray, window: int, rounds: int) -> dic
     first = np.flatnonzero(new)
     n = np.diff(np.append(first, len(begins)))
     start = begins[first]
-    content = RangeHashes(words)(start, start + n - 1 + window)
-    name = np.where(chosen[first] >= 0, symbols.name[np.maximum(chosen[first], 0)], content)
+    content = hashes(start, start + n - 1 + window)
+    name = np.where(chosen[first] >= 0, name[np.maximum(chosen[first], 0)], content)
     offset = (np.cumsum(sizes) - sizes)[text[start]]
     return {"text": text[start], "start": start - offset, "n": n, "name": name.view(np.int64), "content": content.view(np.int64)}
 
