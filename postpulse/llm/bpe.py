@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import sha256
 from os.path import commonprefix
 
 import numpy as np
@@ -154,22 +155,28 @@ def encode_column(spark: SparkSession, text: Column, tokenizer_json: str) -> Col
     return encode(text)
 
 
+@lru_cache(maxsize=2)
+def token_texts(tokenizer_json: str) -> pa.Array:
+    """Each token's bytes, by id."""
+    names = vocabulary(tokenizer_json).bytes_of
+    return pa.array([names.get(i) for i in range(max(names) + 1)], pa.binary())
+
+
+def decode_ids(ids: bytes, tokens: pa.Array) -> str:
+    """The text of binary token ids. The chosen tokens lie one after another in one buffer, which is the text."""
+    data = tokens.take(pa.array(np.frombuffer(ids, "<u4"))).buffers()[2]
+    return str(data, "utf-8", "replace") if ids else ""
+
+
 def decode_column(spark: SparkSession, ids: Column, tokenizer_json: str) -> Column:
     """The text of binary token ids; bytes that aren't UTF-8 become U+FFFD, null stays null."""
     shipped = spark.sparkContext.broadcast(tokenizer_json)
 
     @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        names = vocabulary(shipped.value).bytes_of
-        tokens = pa.array([names.get(i) for i in range(max(names) + 1)], pa.binary())
-
-        def text(ids: bytes) -> str:
-            """The chosen tokens lie one after another in one buffer, which is the text."""
-            data = tokens.take(pa.array(np.frombuffer(ids, "<u4"))).buffers()[2]
-            return str(data, "utf-8", "replace") if ids else ""
-
+        tokens = token_texts(shipped.value)
         for batch in batches:
-            yield pd.Series([None if x is None else text(x) for x in batch], dtype=object)
+            yield pd.Series([None if x is None else decode_ids(x, tokens) for x in batch], dtype=object)
 
     return decode(ids)
 
@@ -190,11 +197,23 @@ def decode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
 
 def encoding_digests(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Per document, the SHA-256 of its ids and of the text decoded from them."""
-    encoded = encode_documents(docs.select("doc_id", "text"), tokenizer_path).drop("text")
-    return decode_documents(encoded, tokenizer_path).select(
-        "doc_id",
-        "n_tokens",
-        F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"),
-    )
+    """Per document, the SHA-256 of its ids and of the text decoded from them.
+
+    Ids and texts are hashed where they arise, in one pass with one vocabulary in memory.
+    Null and empty texts have no ids; every row stays, and an empty table gives an empty one.
+    """
+    shipped = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, tokens = text_encoder(shipped.value), token_texts(shipped.value)
+        for batch in batches:
+            sizes, ids_digests, text_digests = [], [], []
+            for ids in encoder.encode_all(text.as_py() for text in batch.column(1)):
+                sizes.append(len(ids) // 4)
+                ids_digests.append(sha256(ids).hexdigest())
+                text_digests.append(sha256(decode_ids(ids, tokens).encode()).hexdigest())
+            columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(ids_digests, pa.string()), pa.array(text_digests, pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+        encoder.pieces = {}  # Workers outlive their tasks; the words of one shouldn't pile up.
+
+    return docs.select("doc_id", "text").mapInArrow(digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
