@@ -220,7 +220,12 @@ def near_duplicates(
 def keep_one_of_each(docs: DataFrame, folder: str) -> DataFrame:
     """``docs`` without near duplicates: of each class the document with the smallest id stays.
 
-    Rows without a doc_id stay.
+    Rows without a doc_id stay. Where different texts share a doc_id, links can't tell them
+    apart, so each of them stays once.
     """
-    classes = near_duplicates(docs, folder).filter("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(classes, "doc_id", "left_semi").dropDuplicates(["doc_id"]).union(docs.filter("doc_id is null"))
+    text = F.xxhash64("text")
+    first = near_duplicates(docs, folder).filter("doc_id = class_id").select("doc_id")
+    shared = docs.groupBy("doc_id").agg((F.min(text) < F.max(text)).alias("several")).filter("several").select("doc_id")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", text.alias("text_key"))
+    kept = rows.join(first.union(shared).distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id", "text_key"])
+    return kept.select("row.*").union(docs.filter("doc_id is null"))
