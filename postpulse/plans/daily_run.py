@@ -14,6 +14,7 @@ from pyspark import InheritableThread
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postpulse.functions.paths import file_day
 from postpulse.functions.text import RUSSIA_WORDS, UKRAINE_WORDS
 from postpulse.operators.aggregates import daily_scope_sentiment
 from postpulse.operators.feeds import pair_feeds
@@ -76,7 +77,7 @@ def run_daily_sentiment(
     The archive does not feed the other steps, so it is written from a second
     thread: its many partition files are committed by the driver while the
     executors score and publish. Re-running a day replaces that day's archive
-    partitions and documents only.
+    partitions and documents only; a folder day without any result left is emptied.
     """
     run = DailyRun(root, None)
     failure: list[BaseException] = []
@@ -92,7 +93,9 @@ def run_daily_sentiment(
     try:
         pair_feeds(landing).where(F.col("status") != "both").write.mode("overwrite").parquet(run.gaps_path)
         results = stage(daily_results(landing, scorer, ukraine_words, russia_words), f"{root}/results")
-        write_documents(results, documents_target or run.documents_path, mode=publish_mode, fmt=documents_format)
+        target = documents_target or run.documents_path
+        days = landing.select(file_day("source_file").alias("day")).where("day IS NOT NULL").distinct()
+        write_documents(results, target, publish_mode, documents_format, days)
     finally:
         archiver.join()
     if failure:

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from postpulse.functions.dates import document_day, parse_post_date
 from postpulse.functions.paths import file_day_text
 from postpulse.operators.scoring import kept_posts
-from postpulse.plans.daily_run import daily_results
+from postpulse.plans.daily_run import daily_results, stage
 from postpulse.plans.duckdb_sql import KEPT_SQL, SCORED_POSTS_CTE, STRICT_DATE_SQL
 from postpulse.schemas import RESULT_COLUMNS
 from postpulse.session import Tables, run_folder
+from postpulse.sources.documents import read_documents, write_document_files, write_documents
 
 
 def touched_days(landing: DataFrame, landed: str) -> DataFrame:
@@ -20,31 +21,41 @@ def touched_days(landing: DataFrame, landed: str) -> DataFrame:
     return late.where("day IS NOT NULL").union(landing.sparkSession.range(1).select(F.lit(landed).cast("date"))).distinct()
 
 
-def renew_results(landing: DataFrame, stored: DataFrame, landed: str) -> DataFrame:
-    """The result store after the folder of day ``landed`` has been scored.
+def seed_store(stored: DataFrame, target: str) -> None:
+    """Lay out documents of earlier runs (``scope, location, date, sentiment, count``) as a result store."""
+    day = F.date_format(document_day("date"), "yyyy-MM-dd")
+    docs = stored.select(F.col("scope").alias("collection"), "location", "date", "sentiment", "count", day.alias("day"))
+    write_document_files(docs, target, mode="append", fmt="parquet")
+
+
+def renew_results(landing: DataFrame, target: str, landed: str, root: str) -> DataFrame:
+    """Bring the result store up to date after the folder of day ``landed`` has arrived.
 
     Touched days are computed anew from all folders up to that day and replace the
-    stored documents of those days in every scope. All other documents stay as they are.
+    stored documents of those days in every scope. The files of all other days are
+    neither read nor written. Returns the touched days.
     """
-    days = touched_days(landing, landed)
+    days = stage(touched_days(landing, landed), f"{root}/touched_days")
     so_far = landing.where(file_day_text("source_file") <= landed)
     new = daily_results(so_far.join(days, parse_post_date("date") == F.col("day"), "left_semi"))
-    new = new.withColumn("date", F.date_format("date", "yyyy-MM-dd")).withColumn("origin", F.lit("run"))
-    other = stored.join(days, document_day("date") == F.col("day"), "left_anti")
-    return new.unionByName(other.select(*RESULT_COLUMNS, F.lit("stored").alias("origin")))
+    write_documents(stage(new, f"{root}/results"), target, fmt="parquet", days=days)
+    return days
 
 
 def incremental_daily_run_job(spark: SparkSession, tables_dir: str, landed: str = "2022-04-24") -> DataFrame:
-    """Publishes the renewed store with one folder per scope and returns it.
+    """Renew a store that holds ``sentiment_docs`` and return its documents.
 
-    The store holds a row per country, day and scope, so it stays small beside the
-    posts. It is written to a new folder, and a stopped run leaves the old one whole.
+    ``origin`` is ``run`` for the days that the run has computed, else ``stored``.
     """
     tables = Tables(spark, tables_dir)
-    target = f"{run_folder(spark, 'incremental_daily_run')}/documents"
-    store = renew_results(tables.landing_posts, tables.sentiment_docs, landed)
-    store.write.partitionBy("scope").parquet(target)
-    return spark.read.schema(store.schema).parquet(target).select(*store.columns)
+    root = run_folder(spark, "incremental_daily_run")
+    target = f"{root}/documents"
+    seed_store(tables.sentiment_docs, target)
+    days = renew_results(tables.landing_posts, target, landed, root)
+    store = read_documents(spark, target, fmt="parquet").withColumnRenamed("collection", "scope")
+    touched = days.select(F.col("day").alias("_day"), F.lit("run").alias("_origin"))
+    origin = F.coalesce("_origin", F.lit("stored")).alias("origin")
+    return store.join(touched, document_day("date") == F.col("_day"), "left").select(*RESULT_COLUMNS, origin)
 
 
 INCREMENTAL_DAILY_RUN_SQL = f"""
