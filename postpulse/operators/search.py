@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.operators.dimensions import bounded_broadcast
@@ -56,6 +56,15 @@ def search_grid(cities: DataFrame, terms: DataFrame, day: str) -> DataFrame:
     )
 
 
+def _phrase_hits(posts: DataFrame, places: DataFrame, same: Column, terms: DataFrame) -> DataFrame:
+    """English posts joined to ``places`` by ``same``, once for each phrase that their text holds."""
+    # Lower-cased below the joins, so once per post and not once per phrase.
+    lowered = posts.where(language_is("en")).withColumn("_lowered", F.lower("tweet"))
+    hits = F.filter("_phrases", lambda t: F.col("_lowered").contains(t["keyword"]))
+    kept = [c for c in places.columns if c not in posts.columns]
+    return _with_phrases(lowered.join(places, same), terms).select(*[posts[c] for c in posts.columns], *kept, F.inline(hits))
+
+
 def keyword_harvest(posts: DataFrame, cities: DataFrame, terms: DataFrame, day: str) -> DataFrame:
     """One row per (search, matching post) pair for ``day``.
 
@@ -64,14 +73,29 @@ def keyword_harvest(posts: DataFrame, cities: DataFrame, terms: DataFrame, day:
     keyword. All post columns are kept, plus ``feed, keyword, position,
     country, city``.
     """
-    # Lower-cased below the joins, so once per post and not once per phrase.
-    todays = posts.where((F.col("date") == F.lit(day)) & language_is("en")).withColumn("_lowered", F.lower("tweet"))
-    places = bounded_broadcast(gazetteer_pairs(cities))
-    located = todays.join(places, todays["near"] == places["city_ascii"], "inner").withColumnRenamed(
-        "city_ascii", "city"
-    )
-    hits = F.filter("_phrases", lambda t: F.col("_lowered").contains(t["keyword"]))
-    return _with_phrases(located, terms).select(*posts.columns, "country", "city", F.inline(hits))
+    places = bounded_broadcast(gazetteer_pairs(cities).withColumnRenamed("city_ascii", "city"))
+    todays = posts.where(F.col("date") == F.lit(day))
+    return _phrase_hits(todays, places, F.col("near") == F.col("city"), terms)
+
+
+def pending_city_days(log: DataFrame, cities: DataFrame) -> DataFrame:
+    """``day, country, city`` of every gazetteer city and logged day without a finished search.
+
+    A search is finished when any of its attempts in ``log`` (day, country, city, status)
+    is ``done``. The rows are days times cities, however many posts there are.
+    """
+    days = log.select("day").where("day IS NOT NULL").distinct().agg(F.collect_set("day").alias("days"))
+    pairs = gazetteer_pairs(cities).select("country", F.col("city_ascii").alias("city"))
+    every = pairs.join(F.broadcast(days)).select(F.explode("days").alias("day"), "country", "city")
+    done = log.where(F.col("status") == "done").select("day", "country", "city").distinct()
+    return every.join(done, ["day", "country", "city"], "left_anti")
+
+
+def harvest_city_days(posts: DataFrame, city_days: DataFrame, terms: DataFrame) -> DataFrame:
+    """``keyword_harvest`` for many days at once, each for its own cities (``day, country, city``)."""
+    wanted = bounded_broadcast(city_days)
+    same = (F.col("date") == F.date_format("day", "yyyy-MM-dd")) & (F.col("near") == F.col("city"))
+    return _phrase_hits(posts, wanted, same, terms)
 
 
 HARVEST_COLUMNS = (

@@ -23,7 +23,7 @@ from postpulse.session import Tables, run_folder
 from postpulse.sources.archive import archive_raw, read_archive
 from postpulse.sources.csv_files import read_written_landing, write_landing
 from postpulse.sources.documents import documents_as_results, read_documents, write_documents
-from postpulse.sources.files import folder_names, is_complete
+from postpulse.sources.files import finished_runs
 from postpulse.sources.sql_tables import read_sql_table, write_sql_table
 
 
@@ -136,12 +136,6 @@ def pending_country_days(
 COUNTRY_DAY_SCHEMA = "country string, day string"
 
 
-def _recorded_runs(spark: SparkSession, store: str) -> list[str]:
-    """Folders of the runs in a store that recorded their country-days as finished."""
-    runs = [f"{store}/{name}" for name in sorted(folder_names(spark, store)) if name.startswith("run-")]
-    return [run for run in runs if is_complete(spark, f"{run}/finished")]
-
-
 def run_scoring_restart(landing: DataFrame, manifest: DataFrame, docs: DataFrame, store: str) -> DataFrame:
     """Score only pending country-days, publish their documents and record them.
 
@@ -150,7 +144,7 @@ def run_scoring_restart(landing: DataFrame, manifest: DataFrame, docs: DataFrame
     a run that stopped anywhere before is repeated and leaves no second copy.
     """
     spark = landing.sparkSession
-    recorded = [f"{run}/finished" for run in _recorded_runs(spark, store)]
+    recorded = [f"{run}/finished" for run in finished_runs(spark, store)]
     finished = (
         spark.read.schema(COUNTRY_DAY_SCHEMA).parquet(*recorded)
         if recorded
@@ -171,7 +165,7 @@ def run_scoring_restart(landing: DataFrame, manifest: DataFrame, docs: DataFrame
 def read_restarted_results(spark: SparkSession, store: str) -> DataFrame:
     """The published results of all recorded runs of a store."""
     out = spark.createDataFrame([], RESULT_SCHEMA)
-    for run in _recorded_runs(spark, store):
+    for run in finished_runs(spark, store):
         out = out.unionByName(documents_as_results(read_documents(spark, f"{run}/documents")))
     return out
 

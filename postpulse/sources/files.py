@@ -27,6 +27,16 @@ def folder_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()] if fs.exists(hpath) else []
 
 
+def finished_runs(spark: SparkSession, store: str) -> list[str]:
+    """Folders ``run-*`` of a store whose run recorded its work in ``finished``, its last step.
+
+    Only these count, for readers and for later runs. So a run that stopped anywhere
+    before is done again and leaves no second copy.
+    """
+    runs = [f"{store}/{name}" for name in sorted(folder_names(spark, store)) if name.startswith("run-")]
+    return [run for run in runs if is_complete(spark, f"{run}/finished")]
+
+
 def replace_partitions(writer: DataFrameWriter, spark: SparkSession, path: str) -> DataFrameWriter:
     """Overwrite only the partitions present in the written data.
 
