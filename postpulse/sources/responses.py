@@ -32,24 +32,21 @@ def parse_response(responses: DataFrame, body_col: str = "body") -> DataFrame:
     location, date, sentiment, count``.
 
     Each array element gives one row, whatever the others hold. A field of another
-    JSON type than expected is NULL; ``count`` must be a JSON integer. Bodies that
-    are not one JSON object with a ``documentResponse`` array, name a key twice or
-    have text after the object give no rows.
+    JSON type than expected is NULL; ``count`` must be a JSON integer. A point that names a
+    key twice has NULL fields. Bodies that are not one JSON object with a
+    ``documentResponse`` array or have text after the object give no rows.
     """
     body = F.col(body_col)
-    # The parser stops at the end of the first value. The body's own digest behind
-    # it is found only when nothing else follows the body.
+    # The parser stops at the end of the first value. The body's own digest behind it is
+    # found only when nothing else follows the body. Points stay text here, so one point
+    # can't spoil the others and only a single one has to fit the size limit of a variant.
     end = F.md5(body)
-    parsed = responses.where(F.col("status") == 200).select(
-        "response_id",
-        end.alias("end"),
-        F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"'), end, F.lit('"]'))).alias("v"),
-    )
-    whole = parsed.where(F.try_variant_get("v", "$[1]", "string") == F.col("end"))
-    points = whole.select(
-        "response_id",
-        F.posexplode(F.try_variant_get("v", "$[0].documentResponse", "array<variant>")).alias("pos0", "p"),
-    )
+    text = F.concat(F.lit("["), body, F.lit(',{"end":"'), end, F.lit('"}]'))
+    parts = F.from_json(text, "array<struct<documentResponse: array<string>, end: string>>")
+    parsed = responses.where(F.col("status") == 200).select("response_id", end.alias("end"), parts.alias("parts"))
+    whole = parsed.where((F.size("parts") == 2) & (F.get("parts", F.lit(1))["end"] == F.col("end")))
+    points = whole.select("response_id", F.posexplode(F.get("parts", F.lit(0))["documentResponse"]).alias("pos0", "text"))
+    points = points.withColumn("p", F.try_parse_json("text"))
     return points.select(
         "response_id",
         (F.col("pos0") + 1).cast("int").alias("pos"),
