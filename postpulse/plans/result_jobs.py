@@ -10,7 +10,7 @@ from postpulse.operators import dedup as D
 from postpulse.operators import filters as P
 from postpulse.plans.dashboard import dashboard_view
 from postpulse.sources.documents import stored_collection
-from postpulse.sources.responses import export_response, parse_response
+from postpulse.sources.responses import export_response, parse_response, response_pages
 from postpulse.session import Tables
 
 DEFAULT_SCOPE = "overall"
@@ -53,6 +53,10 @@ def export_response_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return export_response(_docs(spark, tables_dir))
 
 
+def response_pages_job(spark: SparkSession, tables_dir: str, size: int = 100) -> DataFrame:
+    return response_pages(_docs(spark, tables_dir), size)
+
+
 def parse_response_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_response(Tables(spark, tables_dir).api_responses)
 

@@ -15,7 +15,8 @@ from postpulse.functions.paths import file_country, file_day_text
 from postpulse.operators.dedup import latest_history
 from postpulse.operators.dimensions import bounded_broadcast
 from postpulse.operators.filters import restrict_to_manifest
-from postpulse.operators.scoring import SCOPES
+from postpulse.operators.periods import daily_figures, period_figures
+from postpulse.operators.scoring import SCOPES, scored_posts
 from postpulse.operators.validation import landing_validation
 from postpulse.plans.daily_run import daily_results, run_daily_sentiment, stage
 from postpulse.schemas import DOC_COLUMNS, LANDING_COLUMNS, RESULT_COLUMNS, RESULT_SCHEMA
@@ -176,3 +177,9 @@ def scoring_restart_job(spark: SparkSession, tables_dir: str, store: str | None
     return run_scoring_restart(
         t.landing_posts, t.country_manifest, t.sentiment_docs, store or run_folder(spark, "scoring_restart")
     )
+
+
+def period_figures_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store one set of figures per location and day, then answer trailing weeks and months from those."""
+    scored = scored_posts(Tables(spark, tables_dir).landing_posts, extra_columns=["user_id"])
+    return period_figures(stage(daily_figures(scored), f"{run_folder(spark, 'period_figures')}/daily"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postpulse.operators.sorting import global_rank
+
 
 def export_response(docs: DataFrame) -> DataFrame:
     """One envelope per scope, points ordered by location, date, sentiment, count
@@ -27,6 +29,39 @@ def export_response(docs: DataFrame) -> DataFrame:
     )
 
 
+def _finite(value: str) -> Column:
+    number = F.col(value).cast("double")
+    return F.when(~F.isnan(number) & (F.abs(number) < F.lit(float("inf"))), number)
+
+
+def response_pages(docs: DataFrame, size: int = 100) -> DataFrame:
+    """Each scope's documents by doc_id in envelopes of ``size``, with the key to go on from.
+
+    ``scope, page, n_points, next_id, body``: pages count from 1, only a scope's last one
+    may hold fewer documents, and ``next_id`` is NULL there. A reader asks for the documents
+    after ``next_id``. Values that JSON can't hold are null. No task holds more than its
+    own range of documents, however large a scope is.
+    """
+    point = F.struct(
+        F.col("doc_id").alias("_id"), F.col("location").cast("string").alias("location"), F.col("date").cast("string").alias("date"),
+        _finite("sentiment").alias("sentiment"), F.col("count").cast("bigint").alias("count"),
+    ).alias("point")
+    ranked = global_rank(docs.select("scope", "doc_id", point), [F.col("scope").asc(), F.col("doc_id").asc()])
+    scopes = ranked.groupBy("scope").agg(F.min("rank").alias("first"), F.max("rank").alias("last"))
+    page = F.expr(f"cast((rank - first) div {int(size)} + 1 as int)")
+    numbered = ranked.join(scopes.withColumnRenamed("scope", "_scope"), F.col("scope").eqNullSafe(F.col("_scope")))
+    pages = numbered.groupBy("scope", page.alias("page")).agg(
+        F.array_sort(F.collect_list("point")).alias("points"), F.max("rank").alias("to"), F.first("last").alias("last")
+    )
+    return pages.select(
+        "scope",
+        "page",
+        F.size("points").cast("bigint").alias("n_points"),
+        F.when(F.col("to") < F.col("last"), F.element_at("points", -1)["_id"]).alias("next_id"),
+        F.to_json(F.struct(F.col("points").alias("documentResponse")), {"ignoreNullFields": "false"}).alias("body"),
+    )
+
+
 def parse_response(responses: DataFrame, body_col: str = "body") -> DataFrame:
     """Typed points from successful response bodies: ``response_id, pos,
     location, date, sentiment, count``.
