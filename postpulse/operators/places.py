@@ -9,7 +9,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WHITE_SPACE = re.compile(r"[\t-\r \x85\xa0  -     　]+")
+#: Unicode's white space; Python also counts the control characters 1C to 1F.
+WHITE_SPACE = re.compile(r"[^\S\x1c-\x1f]+")
 #: Shorter names have too many neighbours for a guess.
 SHORTEST_MISSPELT = 6
 

@@ -12,7 +12,7 @@ from postpulse.plans.model import fit_sentiment_model, holdout_split, load_score
 from postpulse.session import Tables, run_folder
 
 
-def _train_and_save(spark: SparkSession, tables_dir: str, root: str):
+def train_and_save(spark: SparkSession, tables_dir: str, root: str):
     usable = usable_labels(Tables(spark, tables_dir).sentiment_labels)
     train, held = holdout_split(usable)
     model = fit_sentiment_model(train)
@@ -22,12 +22,12 @@ def _train_and_save(spark: SparkSession, tables_dir: str, root: str):
 
 
 def train_sentiment_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    path, model, held = _train_and_save(spark, tables_dir, run_folder(spark, "train_sentiment_model"))
+    path, model, held = train_and_save(spark, tables_dir, run_folder(spark, "train_sentiment_model"))
     return predict_labels(model, held)
 
 
 def model_daily_sentiment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    path, _, _ = _train_and_save(spark, tables_dir, run_folder(spark, "model_daily_sentiment"))
+    path, _, _ = train_and_save(spark, tables_dir, run_folder(spark, "model_daily_sentiment"))
     return daily_results(Tables(spark, tables_dir).landing_posts, scorer=load_scorer(path))
 
 
@@ -38,6 +38,6 @@ def pretrained_sentiment_scoring_job(spark: SparkSession, tables_dir: str, model
     the labelled posts and saved first.
     """
     if model_path is None:
-        model_path, _, _ = _train_and_save(spark, tables_dir, run_folder(spark, "pretrained_sentiment_scoring"))
+        model_path, _, _ = train_and_save(spark, tables_dir, run_folder(spark, "pretrained_sentiment_scoring"))
     scored = scored_posts(Tables(spark, tables_dir).landing_posts, scorer=load_scorer(model_path))
     return daily_sentiment(scored.where(F.col("score").isNotNull()))
