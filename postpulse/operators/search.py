@@ -2,9 +2,9 @@
 
 The searches for every city and keyword of a day run as one distributed job:
 posts of the day are joined to the (size-checked, broadcast) gazetteer on the
-exact city name, and each post is tested against a list of about a thousand
-keywords in a single expression. Only hits are emitted; no post x keyword grid
-is materialised.
+exact city name. Some hundred phrases are tested on each post in a single
+expression; of longer lists, a post only meets phrases whose rarest letters it
+holds. Only hits are emitted; no post x keyword grid is materialised.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.operators.dimensions import bounded_broadcast
+from postpulse.operators.dimensions import bounded_broadcast, row_count_at_most
 from postpulse.operators.filters import language_is
 
 #: Phrases tested together on one copy of a post.
@@ -56,13 +56,46 @@ def search_grid(cities: DataFrame, terms: DataFrame, day: str) -> DataFrame:
     )
 
 
+def _three_letters(text: str) -> Column:
+    """All different runs of three characters in a text."""
+    letters = F.split(F.col(text), "")
+    starts = F.slice(letters, 1, F.greatest(F.size(letters) - 2, F.lit(0)))
+    rest = F.slice(letters, 2, F.size(letters)), F.slice(letters, 3, F.size(letters))
+    runs = F.transform(F.arrays_zip(starts.alias("a"), rest[0].alias("b"), rest[1].alias("c")), lambda r: F.concat(r["a"], r["b"], r["c"]))
+    return F.array_distinct(F.filter(runs, lambda run: run.isNotNull()))
+
+
+def _phrases_by_rarest(rows: DataFrame, terms: DataFrame) -> DataFrame:
+    """Each row with the phrases in ``_phrases`` that may stand in its text ``_lowered``.
+
+    A phrase is known by the three letters of it that the fewest rows have, so a row meets
+    only phrases whose rarest letters it holds. Phrases have three letters or more.
+    """
+    common = rows.select(F.explode(_three_letters("_lowered")).alias("_run")).groupBy("_run").agg(F.count("*").alias("n"))
+    runs = terms.select("keyword").distinct().withColumn("_run", F.explode(_three_letters("keyword")))
+    # A phrase with letters that no row has can't be found, whichever of them stands for it.
+    rarest = runs.join(common, "_run", "left").groupBy("keyword").agg(F.min(F.struct(F.coalesce("n", F.lit(0)), "_run"))["_run"].alias("_run"))
+    phrase = F.struct("feed", "keyword", F.col("position").cast("int").alias("position"))
+    listed = terms.join(rarest, "keyword").groupBy("_run").agg(F.collect_list(phrase).alias("_phrases"))
+    return rows.withColumn("_run", F.explode(_three_letters("_lowered"))).join(bounded_broadcast(listed), "_run").drop("_run")
+
+
 def _phrase_hits(posts: DataFrame, places: DataFrame, same: Column, terms: DataFrame) -> DataFrame:
-    """English posts joined to ``places`` by ``same``, once for each phrase that their text holds."""
+    """English posts joined to ``places`` by ``same``, once for each phrase that their text holds.
+
+    Up to ``PHRASES_PER_LIST`` phrases are tested on each post. Of more, only the shortest
+    are, and the others meet posts by their rarest letters.
+    """
     # Lower-cased below the joins, so once per post and not once per phrase.
     lowered = posts.where(language_is("en")).withColumn("_lowered", F.lower("tweet"))
+    located = lowered.join(places, same)
     hits = F.filter("_phrases", lambda t: F.col("_lowered").contains(t["keyword"]))
-    kept = [c for c in places.columns if c not in posts.columns]
-    return _with_phrases(lowered.join(places, same), terms).select(*[posts[c] for c in posts.columns], *kept, F.inline(hits))
+    kept = [*posts.columns, *(c for c in places.columns if c not in posts.columns)]
+    if row_count_at_most(terms, PHRASES_PER_LIST):
+        return _with_phrases(located, terms).select(*kept, F.inline(hits))
+    short = F.char_length("keyword") < 3
+    few = _with_phrases(located, terms.where(short))
+    return few.select(*kept, F.inline(hits)).unionAll(_phrases_by_rarest(located, terms.where(~short)).select(*kept, F.inline(hits)))
 
 
 def keyword_harvest(posts: DataFrame, cities: DataFrame, terms: DataFrame, day: str) -> DataFrame:

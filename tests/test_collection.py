@@ -1,9 +1,12 @@
 """Collection: search grid, keyword hits, per-city dedup and the advert filter."""
 
+import random
 import re
+from collections import Counter
 
 from pyspark.sql import functions as F
 
+from postpulse.operators import search
 from postpulse.plans import collection_jobs as C
 from postpulse.session import Tables
 
@@ -71,3 +74,21 @@ def test_ingest_and_score_day_counts(spark, sf001):
 def test_visited_countries(spark, sf001):
     got = {r["country"] for r in C.visited_countries_job(spark, sf001).collect()}
     assert got == {r["country"] for r in Tables(spark, sf001).cities.select("country").collect()}
+
+
+def test_many_phrases_find_what_single_tests_find(spark, sf001, monkeypatch):
+    """Phrases cut out of the posts, very short ones and ones that stand nowhere, some of them twice."""
+    t = Tables(spark, sf001)
+    posts = t.geo_posts.where("tweet IS NOT NULL")
+    rng = random.Random(8)
+    texts = [r.tweet.lower() for r in posts.orderBy("id", "fetched_at").limit(300).collect()]
+    phrases = [text[k : k + rng.randint(1, 12)] for text in texts for k in [rng.randrange(max(1, len(text)))]]
+    phrases = [p for p in phrases if p] + ["zzqx nowhere", "e", "th", "the", "\U0001F600\U0001F600\U0001F600"]
+    terms = [("russia", p, i) for i, p in enumerate(phrases + phrases[:20])]
+    terms = spark.createDataFrame(terms, "feed string, keyword string, position int")
+    find = lambda: Counter(
+        (r.id, r.fetched_at, r.city, r.country, r.keyword, r.position) for r in search.keyword_harvest(posts, t.cities, terms, DAY).collect()
+    )
+    each = find()
+    monkeypatch.setattr(search, "PHRASES_PER_LIST", 10)
+    assert find() == each and len(each) > 300
