@@ -21,7 +21,8 @@ def write_shuffled(docs: DataFrame, folder: str, n_shards: int, seed: int = 11,
     """``docs`` (doc_id, text and others) in shards 0 to ``n_shards`` - 1, which differ by one row at most.
 
     Adds shard and slot, a row's place in its shard from 0, in place of columns of
-    those names. All other columns are kept. A bucket has about ``bucket_bytes`` of
+    those names. All other columns are kept. A null text is a row like any other, with no
+    bytes of its own. The order follows from the rows and ``seed`` alone. A bucket has about ``bucket_bytes`` of
     text, and more only for a longer document or for rows equal in both doc_id and
     text. An empty table gives an empty one.
     """
@@ -34,6 +35,9 @@ def write_shuffled(docs: DataFrame, folder: str, n_shards: int, seed: int = 11,
     counts = docs.groupBy(bucket).count()
     starts = counts.select("_bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))
     scattered = docs.select(F.struct(*docs.columns).alias("_row"), bucket).join(starts, "_bucket")
+    # One task a bucket, so that a task holds no more than that. The shuffle is seeded with the
+    # task's number too, which is the bucket's however many partitions other steps use.
+    scattered = scattered.repartitionById(buckets, F.col("_bucket").cast("int"))
     # Sorted first, the order doesn't depend on which task's rows arrive first.
     gathered = scattered.groupBy("_bucket", "_start").agg(F.sort_array(F.collect_list("_row")).alias("_rows"))
     rows = gathered.select("_start", F.posexplode(F.shuffle("_rows", F.lit(seed))).alias("_place", "_row"))

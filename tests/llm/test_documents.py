@@ -210,3 +210,16 @@ def test_shards_of_few_or_no_rows(spark, docs):
     few = shuffled_shards.shard_report(docs.filter("doc_id < 9"), run_folder(spark, "shards")).collect()
     assert sorted(r.slot for r in few) == [0, 0, 0] and len({r.shard for r in few}) == 3
     assert shuffled_shards.shard_report(docs.limit(0), run_folder(spark, "shards")).count() == 0
+
+
+def test_shuffled_order_depends_on_the_seed_alone(spark):
+    rows = spark.range(600).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 50 > 0, F.repeat(F.lit("x"), F.col("id").cast("int"))).alias("text"))
+    rows = rows.union(rows.limit(5))
+    wanted, orders = spark.conf.get("spark.sql.shuffle.partitions"), []
+    for partitions, seed in (("8", 11), ("3", 11), ("8", 12)):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        written = shuffled_shards.write_shuffled(rows.repartition(int(partitions)), run_folder(spark, "order"), 3, seed, bucket_bytes=20_000)
+        orders.append([r.doc_id for r in written.orderBy("shard", "slot").collect()])
+    spark.conf.set("spark.sql.shuffle.partitions", wanted)
+    assert orders[0] == orders[1] != orders[2]
+    assert sorted(orders[0]) == sorted(orders[2]) == sorted(r.doc_id for r in rows.collect())
