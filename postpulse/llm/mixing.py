@@ -48,8 +48,9 @@ def fit_rates(
 
     Minimises the squared gaps between the domains' expected words and their targets
     (shares of all words), each relative to the words that the domain has, plus
-    ``keep`` times the words' mean squared change from a rate of 1. Ends when no
-    domain's share changes by more than ``close`` in a step, or after ``steps`` steps.
+    ``keep`` times the words' mean squared change from a rate of 1. Ends when every
+    domain is within ``close`` of its target, when steps hardly move any share, as where
+    the bounds of the rates hold it, or after ``steps`` steps.
     A domain without words is left out, and so is what a domain whose number is in
     ``open_ended`` has above its target. An empty table, or one without words, keeps
     a rate of 1.
@@ -65,10 +66,11 @@ def fit_rates(
             return F.lit(1.0)
         now = [total / words for total in row[1:]]
         had = had or now
-        if before and max(abs(a - b) for a, b in zip(now, before, strict=True)) < close:
+        over = [min(n - g, 0.0) if k in open_ended else n - g for k, (n, g) in enumerate(zip(now, goal, strict=True))]
+        still = before and max(abs(a - b) for a, b in zip(now, before, strict=True)) < close / 50
+        if max(map(abs, over)) < close or still:
             break
         # Relative to what each domain has, the squared gaps curve by no more than 1.
-        over = [min(n - g, 0.0) if k in open_ended else n - g for k, (n, g) in enumerate(zip(now, goal, strict=True))]
         gaps.append([gap / h if h else 0.0 for gap, h in zip(over, had, strict=True)])
         before = now
     return rate(gaps, keep, least, most)
@@ -87,6 +89,22 @@ def mixing_rates(
     return found.select("doc.doc_id", "shares", "n_words", rates.alias("rate"))
 
 
+def reached_shares(rated: DataFrame, targets: dict[str, float]) -> DataFrame:
+    """What the rates of ``mixing_rates`` lead to: domain, target, before and reached, as shares of all words.
+
+    A domain can miss its target where texts of other domains look alike or its rates
+    are at their bounds. Shares are NULL if there are no words.
+    """
+    total = sum(targets.values())
+    weight = {"before": F.col("n_words"), "reached": F.col("n_words") * F.col("rate")}
+    share = lambda k, words: F.sum(words * F.col("shares")[k]) / F.nullif(F.sum(words), F.lit(0.0))
+    rows = [
+        F.struct(F.lit(name).alias("domain"), F.lit(target / total).alias("target"), *(share(k, words).alias(c) for c, words in weight.items()))
+        for k, (name, target) in enumerate(targets.items())
+    ]
+    return rated.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+
+
 def repeat_by_rate(posteriors: DataFrame, rate: Column, seed: int = 7) -> DataFrame:
     """Each ``doc`` as often as its rate says; what is over a whole number is the chance of one more.
 

@@ -31,6 +31,8 @@ TERMS_AT_ONCE = 1 << 16
 #: Comparisons that take as long as sorting one fingerprint into a table.
 SORTING = 300
 COMPARED_AT_ONCE = 1 << 18
+#: What a text weighs besides its characters, so that portions of empty texts end too.
+CHARS_A_TEXT = 200
 
 
 def fingerprints(texts: list[str], memory: WordMemory) -> np.ndarray:
@@ -93,7 +95,7 @@ def edited_fingerprints(docs: DataFrame, parts: int | None = None) -> DataFrame:
     parts = parts or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     lowest = -(1 << 63)
     ordered = in_order_with_next(docs.select("doc_id", "text"), F.coalesce("doc_id", F.lit(lowest)), parts)
-    ordered = ordered.repartition(parts, "part").sortWithinPartitions("part", "guest", F.desc("key"), F.xxhash64("text"))
+    ordered = ordered.repartitionById(parts, F.col("part")).sortWithinPartitions("part", "guest", F.desc("key"), F.xxhash64("text"))
     schema = pa.schema(
         [
             ("doc_id", pa.int64()), ("n_chars", pa.int64()), ("edited_sha256", pa.string()), ("fingerprint", pa.string()),
@@ -127,7 +129,7 @@ def edited_fingerprints(docs: DataFrame, parts: int | None = None) -> DataFrame:
                 if guest and not texts:
                     continue
                 texts.append(text or "")
-                size += len(texts[-1])
+                size += len(texts[-1]) + CHARS_A_TEXT
                 if guest or size >= CHARS_AT_ONCE and ids:
                     yield finish(ids, texts)
                     ids, texts, size = [], texts[-1:] * (not guest), 0

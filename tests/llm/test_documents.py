@@ -223,3 +223,24 @@ def test_shuffled_order_depends_on_the_seed_alone(spark):
     spark.conf.set("spark.sql.shuffle.partitions", wanted)
     assert orders[0] == orders[1] != orders[2]
     assert sorted(orders[0]) == sorted(orders[2]) == sorted(r.doc_id for r in rows.collect())
+
+
+def test_mixing_goes_on_until_targets_are_met(spark):
+    """Posteriors that hardly tell the domains apart take more steps, not other targets."""
+    rng = random.Random(6)
+    rows = [(k, [1 - p, p], float(rng.randint(1, 300))) for k in range(800) for p in [min(0.95, max(0.01, rng.gauss(0.5 if k % 8 == 0 else 0.06, 0.12)))]]
+    found = spark.createDataFrame(rows, "doc_id long, shares array<double>, n_words double")
+    targets = {"clean": 0.9, "toxic": 0.1}
+    rates = mixing.fit_rates(found, [*targets.values()])
+    met = {r.domain: r for r in mixing.reached_shares(found.withColumn("rate", rates), targets).collect()}
+    assert met["toxic"].before > 0.115
+    assert abs(met["toxic"].reached - 0.1) < 0.002 and abs(met["clean"].reached - 0.9) < 0.002
+    nothing = mixing.reached_shares(found.limit(0).withColumn("rate", rates), targets).collect()
+    assert [(r.domain, r.reached) for r in nothing] == [("clean", None), ("toxic", None)]
+
+
+def test_fingerprints_of_many_empty_texts(spark):
+    rows = spark.range(40_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 2 == 0, "").alias("text"))
+    found = simhash.edited_fingerprints(rows, parts=3)
+    assert found.count() == 40_000
+    assert found.select("fingerprint", "edited_fingerprint", "n_chars").distinct().count() == 1
