@@ -30,14 +30,14 @@ def write_shuffled(docs: DataFrame, folder: str, n_shards: int, seed: int = 11,
     docs = docs.drop("shard", "slot")
     n, size = docs.agg(F.count("*"), F.sum(stored_size(F.col("text")))).first()
     buckets = max(1, -(-(size or 0) // bucket_bytes))
-    bucket = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(buckets)).alias("_bucket")
+    bucket = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(buckets)).cast("int").alias("_bucket")
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     counts = docs.groupBy(bucket).count()
     starts = counts.select("_bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))
     scattered = docs.select(F.struct(*docs.columns).alias("_row"), bucket).join(starts, "_bucket")
     # One task a bucket, so that a task holds no more than that. The shuffle is seeded with the
     # task's number too, which is the bucket's however many partitions other steps use.
-    scattered = scattered.repartitionById(buckets, F.col("_bucket").cast("int"))
+    scattered = scattered.repartitionById(buckets, "_bucket")
     # Sorted first, the order doesn't depend on which task's rows arrive first.
     gathered = scattered.groupBy("_bucket", "_start").agg(F.sort_array(F.collect_list("_row")).alias("_rows"))
     rows = gathered.select("_start", F.posexplode(F.shuffle("_rows", F.lit(seed))).alias("_place", "_row"))
