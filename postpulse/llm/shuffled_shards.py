@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Buckets whose starts, of 12 bytes each, are sent to every executor; with more, the planner chooses the join.
+MOST_BROADCAST = 1_000_000
+
 
 def stored_size(text: Column) -> Column:
     """Bytes of a text in UTF-8 plus one; null has none of its own."""
@@ -34,6 +37,8 @@ def write_shuffled(docs: DataFrame, folder: str, n_shards: int, seed: int = 11,
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     counts = docs.groupBy(bucket).count()
     starts = counts.select("_bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))
+    if buckets <= MOST_BROADCAST:
+        starts = F.broadcast(starts)  # A row for each bucket; without this, the join would shuffle all documents.
     scattered = docs.select(F.struct(*docs.columns).alias("_row"), bucket).join(starts, "_bucket")
     # One task a bucket, so that a task holds no more than that. The shuffle is seeded with the
     # task's number too, which is the bucket's however many partitions other steps use.
