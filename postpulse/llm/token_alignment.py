@@ -31,8 +31,9 @@ from postpulse.llm.wordwise import read_tokenizer, vocabulary
 #: White space and what follows it up to the next space behind a letter or sign. Neither
 #: tokenizer has tokens that reach over such a place.
 WORDS = re.compile(r"\s+(?:\S+(?:[^\S ]\s*)?)*")
-REMEMBERED = 250_000
+REMEMBERED = 150_000
 ALIGNED_AT_ONCE = 16_000
+CHARS_AT_ONCE = 1_000_000
 
 
 def gallop(wanted: np.ndarray, within: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
@@ -233,7 +234,7 @@ def align_documents(docs: DataFrame, byte_tokenizer_path: str, piece_model_path:
         known = aligner(*shipped.value)
         for batch in batches:
             at = 0
-            for texts in in_slices(batch.column(1).to_pylist()):
+            for texts in in_slices(batch.column(1).to_pylist(), CHARS_AT_ONCE):
                 yield pa.RecordBatch.from_pydict({"doc_id": batch.column(0).slice(at, len(texts)), **known.look_up(texts)})
                 at += len(texts)
         known.known = {}  # Workers outlive their tasks; the words of one shouldn't pile up.

@@ -65,13 +65,13 @@ class WordMemory:
         return self.rows[slots], sizes
 
 
-def in_slices(texts: Iterable[str | None]) -> Iterator[list[str]]:
-    """The texts in lists of a bounded number of characters; null is the empty text."""
+def in_slices(texts: Iterable[str | None], most_chars: int = CHARS_AT_ONCE) -> Iterator[list[str]]:
+    """The texts in lists that end once they have ``most_chars`` characters; null is the empty text."""
     held, size = [], 0
     for text in texts:
         held.append(text or "")
         size += len(held[-1])
-        if size >= CHARS_AT_ONCE:
+        if size >= most_chars:
             yield held
             held, size = [], 0
     if held:
