@@ -31,7 +31,7 @@ from postpulse.llm.wordwise import read_tokenizer, vocabulary
 #: White space and what follows it up to the next space behind a letter or sign. Neither
 #: tokenizer has tokens that reach over such a place.
 WORDS = re.compile(r"\s+(?:\S+(?:[^\S ]\s*)?)*")
-REMEMBERED = 150_000
+REMEMBERED = 250_000
 ALIGNED_AT_ONCE = 16_000
 CHARS_AT_ONCE = 1_000_000
 
@@ -138,24 +138,29 @@ def pairs_ending_together(a: list[bytes], b: list[bytes]) -> np.ndarray:
 
 
 class Aligner:
-    """Aligns texts word by word, remembering words.
+    """Aligns texts word by word, remembering words; those not met for a while are forgotten.
 
     A word is kept as (links, groups, tokens of a, tokens of b): its linked pairs as
-    32-bit positions in ``pairs`` and its groups as text, or as None if a tokenizer
-    doesn't give its bytes back.
+    32-bit positions in ``pairs`` and its groups as text. A word whose bytes a tokenizer
+    doesn't give back has no tokens.
     """
 
     def __init__(self, a: ByteTokenizer, b: PieceTokenizer):
         self.a, self.b = a, b
         self.pairs = pairs_ending_together(a.bytes_of, b.bytes_of)
-        self.a_names, self.b_names = ([str(i) for i in range(len(x.bytes_of))] for x in (a, b))
+        signs = (b",", b"|"), (b",", b";")
+        self.names = pa.array([b"%d%s" % (i, sign) for x, after in zip((a, b), signs, strict=True) for i in range(len(x.bytes_of)) for sign in after])
         self.a_lengths, self.b_lengths = (np.array([*map(len, x.bytes_of)]) for x in (a, b))
-        self.known: dict[str, tuple[bytes, bytes, int, int] | None] = {}
+        self.forget()
 
-    def align(self, words: list[str]) -> list[tuple[bytes, bytes, int, int] | None]:
+    def forget(self) -> None:
+        self.recent: dict[str, tuple[bytes, bytes, int, int]] = {}
+        self.older: dict[str, tuple[bytes, bytes, int, int]] = {}
+
+    def align(self, words: list[str]) -> list[tuple[bytes, bytes, int, int]]:
         a_ids, b_ids = self.a.encode(words), self.b.encode(words)
         a_bytes, b_bytes = self.a.bytes_of, self.b.bytes_of
-        out: list = [None] * len(words)
+        out = [(b"", b"", 0, 0)] * len(words)
         whole = [
             k
             for k, word in enumerate(words)
@@ -170,16 +175,23 @@ class Aligner:
             ends.append(np.cumsum(lengths[flat[-1]]))
         left, right = common_ends(ends[0], sizes[0], ends[1], sizes[1])
         links = np.searchsorted(self.pairs, flat[0][left] * len(b_bytes) + flat[1][right]).astype("<u4").tobytes()
-        a_text, b_text = [self.a_names[i] for i in flat[0]], [self.b_names[i] for i in flat[1]]
-        groups, a_from, b_from = [], 0, 0
-        for a_to, b_to in zip((left + 1).tolist(), (right + 1).tolist(), strict=True):
-            groups.append(f"{','.join(a_text[a_from:a_to])}|{','.join(b_text[b_from:b_to])};")
-            a_from, b_from = a_to, b_to
+        # Each token's name is followed by what comes after it: the next token, the other side or the next group.
+        a_after, b_after = np.zeros(len(flat[0]), np.int64), np.zeros(len(flat[1]), np.int64)
+        a_after[left] = b_after[right] = 1
+        names = np.empty(len(flat[0]) + len(flat[1]), np.int64)
+        b_before = np.concatenate(([0], right + 1))[np.cumsum(a_after) - a_after]
+        a_before = (left + 1)[np.cumsum(b_after) - b_after]
+        names[np.arange(len(flat[0])) + b_before] = 2 * flat[0] + a_after
+        names[np.arange(len(flat[1])) + a_before] = 2 * (flat[1] + len(self.a_lengths)) + b_after
+        text = self.names.take(pa.array(names))
+        bounds = np.frombuffer(text.buffers()[1], np.int32, len(text) + 1)
+        written = text.buffers()[2].to_pybytes()
         cuts = np.searchsorted(left, np.cumsum(sizes[0])).tolist()
-        first = 0
-        for k, last in zip(whole, cuts, strict=True):
-            out[k] = links[4 * first : 4 * last], "".join(groups[first:last]).encode(), len(a_ids[k]), len(b_ids[k])
-            first = last
+        stops = bounds[np.cumsum(sizes[0] + sizes[1])].tolist()
+        first = start = 0
+        for k, last, stop in zip(whole, cuts, stops, strict=True):
+            out[k] = links[4 * first : 4 * last], written[start:stop], len(a_ids[k]), len(b_ids[k])
+            first, start = last, stop
         return out
 
     def look_up(self, texts: list[str]) -> dict[str, list]:
@@ -187,27 +199,31 @@ class Aligner:
         split = [WORDS.findall(f" {text}") if text else [] for text in texts]
         numbered = pa.array([*chain.from_iterable(split)], pa.large_string()).dictionary_encode()
         words = numbered.dictionary.to_pylist()
-        if len(self.known) > REMEMBERED:
-            self.known = {word: self.known[word] for word in words if word in self.known}
-        new = [word for word in words if word not in self.known]
+        if len(self.recent) > REMEMBERED // 2:
+            self.recent, self.older = {}, self.recent
+        self.recent.update([(word, self.older[word]) for word in words if word in self.older])
+        new = [word for word in words if word not in self.recent]
         for k in range(0, len(new), ALIGNED_AT_ONCE):
             some = new[k : k + ALIGNED_AT_ONCE]
-            self.known.update(zip(some, self.align(some), strict=True))
-        found = [self.known[word] for word in words]
+            self.recent.update(zip(some, self.align(some), strict=True))
+        found = [self.recent[word] for word in words]
         at = numbered.indices.to_numpy()
         counts = np.array([len(x) for x in split], np.int64)
-        table = np.array([(0, 0, 0, 1) if x is None else (x[2], x[3], len(x[0]) // 4, 0) for x in found], np.int64).reshape(-1, 4)
-        totals = sums_by_text(table[at], counts).astype(np.int64)
+        links, groups, n_a, n_b = zip(*found, strict=True) if found else ((), (), (), ())
+        table = np.array((n_a, n_b), np.int64).T
+        totals = sums_by_text(np.column_stack((table, table[:, 0] == 0))[at], counts).astype(np.int64)
+        unlike = totals[:, 2] > 0
+        totals[unlike] = 0
         ends = np.concatenate(([0], np.cumsum(counts)))
-        totals[totals[:, 3] > 0] = 0, 0, 0, -1
-        columns = [*totals[:, :3].T]
-        for part, separator in ((0, 0), (1, 1)):
-            joined = pa.array([b"" if x is None else x[part] for x in found], pa.large_binary()).take(numbered.indices)
+        columns = []
+        for parts, separator in ((links, 0), (groups, 1)):
+            joined = pa.array(parts, pa.large_binary()).take(numbered.indices)
             _, offsets, data = joined.buffers()
             bounds = np.frombuffer(offsets, np.int64, len(joined) + 1)[ends].tolist()
             data = memoryview(data) if data is not None else b""
-            stretches = zip(bounds, bounds[1:], totals[:, 3].tolist(), strict=False)
-            columns.append([b"" if x == y or unlike else bytes(data[x : y - separator]) for x, y, unlike in stretches])
+            stretches = zip(bounds, bounds[1:], unlike.tolist(), strict=False)
+            columns.append([b"" if x == y or odd else bytes(data[x : y - separator]) for x, y, odd in stretches])
+        columns = [totals[:, 0], totals[:, 1], np.array([len(x) // 4 for x in columns[0]], np.int64), *columns]
         return dict(zip(("n_a", "n_b", "n_groups", "links", "groups"), columns, strict=True))
 
 
@@ -237,7 +253,7 @@ def align_documents(docs: DataFrame, byte_tokenizer_path: str, piece_model_path:
             for texts in in_slices(batch.column(1).to_pylist(), CHARS_AT_ONCE):
                 yield pa.RecordBatch.from_pydict({"doc_id": batch.column(0).slice(at, len(texts)), **known.look_up(texts)})
                 at += len(texts)
-        known.known = {}  # Workers outlive their tasks; the words of one shouldn't pile up.
+        known.forget()  # Workers outlive their tasks; the words of one shouldn't pile up.
 
     schema = "doc_id long, n_a long, n_b long, n_groups long, links binary, groups binary"
     return docs.select("doc_id", "text").mapInArrow(align, schema).withColumn("groups", F.col("groups").cast("string"))
