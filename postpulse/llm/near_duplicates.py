@@ -15,13 +15,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.llm.components import components, reached
 from postpulse.llm.words import WordMemory, hash_words, in_slices, mix, shingles
 
-BLOCK = 512
+#: Documents and runs of words that one side of a block comparison holds on average.
+BLOCK, GRAMS = 512, 1_000_000
 COLUMNS_AT_ONCE = 8192
 
 
@@ -49,7 +50,7 @@ def band_hashes(hashes: np.ndarray, counts: np.ndarray, bands: int, rows: int) -
 
 
 def signatures(docs: DataFrame, width: int, bands: int, rows: int) -> DataFrame:
-    """Per document: doc_id, copy (a 128-bit hash of its words in order) and its band values."""
+    """Per document: doc_id, copy (a 128-bit hash of its words in order), its number of n-grams and its band values."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memory = WordMemory(hash_words)
@@ -63,14 +64,15 @@ def signatures(docs: DataFrame, width: int, bands: int, rows: int) -> DataFrame:
                 for k in range(2 if full.any() else 0):
                     terms = mix(words + mix(place + np.uint64(k << 40)))
                     copy[full, k] = np.add.reduceat(terms, (np.cumsum(sizes) - sizes)[full])
-                found = band_hashes(*shingles(words, sizes, width), bands, rows)
+                hashes, counts = shingles(words, sizes, width)
+                found = band_hashes(hashes, counts, bands, rows)
                 yield pa.RecordBatch.from_arrays(
-                    [ids.slice(at, len(texts)), pa.array([x.tobytes() for x in copy]), pa.array(found.view(np.int64).tolist(), pa.list_(pa.int64()))],
-                    ["doc_id", "copy", "bands"],
+                    [ids.slice(at, len(texts)), pa.array([x.tobytes() for x in copy]), pa.array(counts), pa.array(found.view(np.int64).tolist(), pa.list_(pa.int64()))],
+                    ["doc_id", "copy", "grams", "bands"],
                 )
                 at += len(texts)
 
-    return docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, copy binary, bands array<long>")
+    return docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, copy binary, grams long, bands array<long>")
 
 
 def gram_sets(docs: DataFrame, width: int) -> DataFrame:
@@ -134,26 +136,31 @@ def compare_block(rows: dict[str, list], threshold: float) -> dict[str, np.ndarr
     }
 
 
+def block_count(size: Column, grams: Column) -> Column:
+    """How many blocks a bucket is cut into, so that neither many documents nor long ones fill a task's memory."""
+    return F.least(size, F.greatest(F.ceil(size / BLOCK), F.ceil(grams / GRAMS))).cast("int")
+
+
 def bucket_links(classes: DataFrame, docs: DataFrame, width: int, threshold: float) -> DataFrame:
-    """Links between ``classes`` (rep, copies, bands), found bucket by bucket.
+    """Links between ``classes`` (rep, copies, grams, bands), found bucket by bucket.
 
     Rows are (rep, n, reaches): documents linked to within one block, and an id that
     ``rep`` reaches there.
     """
-    members = classes.select("rep", F.posexplode("bands").alias("band", "value"))
+    members = classes.select("rep", "grams", F.posexplode("bands").alias("band", "value"))
     buckets = members.groupBy("band", "value").agg(
-        F.count("*").alias("size"), F.min("rep").alias("least"), F.sum(F.xxhash64("rep").cast("decimal(20,0)")).alias("who")
+        F.count("*").alias("size"), F.sum("grams").alias("grams"), F.min("rep").alias("least"), F.sum(F.xxhash64("rep").cast("decimal(20,0)")).alias("who")
     )
-    once = buckets.filter("size > 1").groupBy("size", "least", "who").agg(F.min(F.struct("band", "value")).alias("b"))
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    met = members.join(once.select("b.*", blocks.alias("blocks")), ["band", "value"])
+    once = buckets.filter("size > 1").groupBy("size", "grams", "least", "who").agg(F.min(F.struct("band", "value")).alias("b"))
+    blocks = block_count(F.col("size"), F.col("grams"))
+    met = members.drop("grams").join(once.select("b.*", blocks.alias("blocks")), ["band", "value"])
     own = F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int")
     met = met.withColumn("side", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     unit = F.xxhash64("band", "value", F.least("side", "other"), F.greatest("side", "other"))
     met = met.select("rep", "band", "side", (F.col("side") == F.col("other")).alias("one"), unit.alias("unit"))
     wanted = met.select(F.col("rep").alias("doc_id")).distinct()
     texts = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
-    sets = gram_sets(texts, width).withColumnRenamed("doc_id", "rep").join(classes, "rep")
+    sets = gram_sets(texts, width).withColumnRenamed("doc_id", "rep").join(classes.drop("grams"), "rep")
     rows = met.join(sets, "rep").repartition("unit").sortWithinPartitions("unit")
     names = ["unit", "rep", "band", "side", "one", "copies", "bands", "grams"]
 
@@ -200,10 +207,10 @@ def near_duplicates(
     bands, rows = plan_bands(threshold, recall)
     signatures(docs, width, bands, rows).write.parquet(f"{folder}/signatures.parquet")
     signed = spark.read.parquet(f"{folder}/signatures.parquet")
-    classes = signed.groupBy("copy").agg(F.min("doc_id").alias("rep"), F.count("*").alias("copies"), F.first("bands").alias("bands"))
+    classes = signed.groupBy("copy").agg(F.min("doc_id").alias("rep"), F.count("*").alias("copies"), F.first("grams").alias("grams"), F.first("bands").alias("bands"))
     classes.write.parquet(f"{folder}/classes.parquet")
     classes = spark.read.parquet(f"{folder}/classes.parquet")
-    known = classes.filter("rep is not null").select("rep", "copies", "bands")
+    known = classes.filter("rep is not null").select("rep", "copies", "grams", "bands")
     bucket_links(known, docs, width, threshold).write.parquet(f"{folder}/links.parquet")
     links = spark.read.parquet(f"{folder}/links.parquet")
     counts = links.groupBy("rep").agg(F.sum("n").alias("n"))

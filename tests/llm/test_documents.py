@@ -180,6 +180,15 @@ def test_near_duplicates_in_blocks(spark, docs, monkeypatch):
     want = near_duplicates.near_duplicates(docs, run_folder(spark, "near")).collect()
     monkeypatch.setattr(near_duplicates, "BLOCK", 4)
     assert sorted(near_duplicates.near_duplicates(docs, run_folder(spark, "near")).collect()) == sorted(want)
+    monkeypatch.setattr(near_duplicates, "BLOCK", 512)
+    monkeypatch.setattr(near_duplicates, "GRAMS", 500)
+    assert sorted(near_duplicates.near_duplicates(docs, run_folder(spark, "near")).collect()) == sorted(want)
+
+
+def test_blocks_are_bounded_by_documents_and_length(spark):
+    sizes = [(2, 10), (1025, 10), (100, 30_000_000), (3, 900_000_000)]
+    counts = spark.createDataFrame(sizes, "size long, grams long").select(near_duplicates.block_count(F.col("size"), F.col("grams")))
+    assert [r[0] for r in counts.collect()] == [1, 3, 30, 3]
 
 
 def test_near_duplicates_of_odd_rows(spark):
