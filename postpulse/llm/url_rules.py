@@ -2,8 +2,9 @@
 
 FP-growth finds combinations of address tokens that often go with a bad label. A
 combination becomes a rule if enough labelled pages have it and most of them are
-bad. Tokens that occur on the same pages are mined as one. Each rule is filed under its rarest token, so an address meets only the rules
-that one of its tokens can bring up. Stated rules for hosts and paths come first.
+bad. Tokens that occur on the same pages are mined as one, and a rule lists them as
+alternatives. Each rule is filed under its rarest part, so an address meets only the
+rules that one of its tokens can bring up. Stated rules for hosts and paths come first.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BAD = "label:bad"
+from postpulse.session import reliable_checkpoint
 
 
 def after_scheme(url: Column) -> Column:
@@ -40,16 +41,18 @@ def tokens(url: Column) -> Column:
 
 
 def mine_rules(labelled: DataFrame, least_pages: int = 20, least_confidence: float = 0.6) -> DataFrame:
-    """Rules (parts, filed_under, confidence) from ``labelled`` (url, bad).
+    """Rules (parts, confidence) from ``labelled`` (url, bad); each part is a list of alternative tokens.
 
     A rule's tokens occur together on at least ``least_pages`` bad pages, however many
     are labelled; of the pages that have them at least ``least_confidence`` are bad,
-    and a larger share than of all pages. Without enough bad pages there are no rules.
+    and a larger share than of all pages. A rule that is no surer than one with a part
+    less is left out, as it could only match pages that the shorter one matches too.
+    Without enough bad pages there are no rules.
     """
     pages = labelled.dropna().select(F.monotonically_increasing_id().alias("id"), "bad", tokens(F.col("url")).alias("items"))
     n, n_bad = pages.agg(F.count("*"), F.count_if("bad")).first()
     if n_bad < least_pages:
-        return labelled.sparkSession.createDataFrame([], "parts array<string>, filed_under string, confidence double")
+        return labelled.sparkSession.createDataFrame([], "parts array<array<string>>, confidence double")
     single = pages.select("id", "bad", F.explode("items").alias("token"))
     who = F.sum(F.xxhash64("id").cast("decimal(20,0)")).alias("who")
     uses = single.groupBy("token").agg(F.count("*").alias("n"), F.count_if("bad").alias("n_bad"), who).filter(F.col("n_bad") >= least_pages)
@@ -65,16 +68,19 @@ def mine_rules(labelled: DataFrame, least_pages: int = 20, least_confidence: flo
     met = held.select(F.col("items").alias("has"), F.explode("items").alias("rarest")).join(rules.withColumn("rarest", F.col("parts")[0]["item"]), "rarest")
     whole = met.filter(F.size(F.array_except("items", "has")) == 0).groupBy("items").agg(F.first("parts").alias("parts"), (F.first("freq") / F.count("*")).alias("confidence"))
     sure = whole.filter((F.col("confidence") >= least_confidence) & (F.col("confidence") > n_bad / n))
-    longer = lambda made, part: F.flatten(F.transform(made, lambda start: F.transform(part["tokens"], lambda token: F.array_append(start, token))))
-    choices = F.aggregate("parts", F.array(F.array().cast("array<string>")), longer)
-    return sure.select(F.explode(choices).alias("parts"), "confidence").select("parts", F.col("parts")[0].alias("filed_under"), "confidence")
+    sure = reliable_checkpoint(sure.select("items", F.transform("parts", lambda part: part["tokens"]).alias("parts"), "confidence"))
+    shorter = sure.select("items", "confidence", F.explode(F.transform("items", lambda item: F.array_remove("items", item))).alias("fewer"))
+    known = sure.select(F.col("items").alias("fewer"), F.col("confidence").alias("as_sure"))
+    needless = shorter.join(known, "fewer").filter("as_sure >= confidence").select("items")
+    return sure.join(needless, "items", "left_anti").select("parts", "confidence")
 
 
 def matched_pages(pages: DataFrame, rules: DataFrame) -> DataFrame:
     """(url, confidence) of the addresses that have all tokens of some rule."""
     held = pages.select("url").dropna().distinct().withColumn("has", tokens(F.col("url")))
-    met = held.withColumn("filed_under", F.explode("has")).join(rules, "filed_under")
-    whole = met.filter(F.size(F.array_except("parts", "has")) == 0)
+    filed = rules.withColumn("token", F.explode(F.col("parts")[0]))
+    met = held.withColumn("token", F.explode("has")).join(filed, "token")
+    whole = met.filter(F.forall("parts", lambda part: F.arrays_overlap(part, "has")))
     return whole.groupBy("url").agg(F.max("confidence").alias("confidence"))
 
 

@@ -108,3 +108,14 @@ def test_rules_for_few_and_for_most_pages(spark):
     urls = ["http://small.net/new", "http://large.com/new", "http://mixed.org/2024/new", "http://mixed.org/new", "http://good.net/new"]
     pages = spark.createDataFrame([(url,) for url in urls], "url string")
     assert {r.url for r in url_rules.matched_pages(pages, rules).collect()} == set(urls[:3])
+
+
+def test_alike_tokens_give_one_rule(spark):
+    """Made-up addresses: all tokens of each kind of bad address always occur together."""
+    bad = spark.range(60).selectExpr("concat('http://www.win', id % 2, '.net/big/prize/now?code=', id) url", "true bad")
+    good = spark.range(60).selectExpr("concat('http://shop.net/a', id) url", "false bad")
+    rules = url_rules.mine_rules(bad.union(good)).collect()
+    assert 1 <= len(rules) <= 3 and all(len(rule.parts) == 1 for rule in rules)
+    pages = spark.createDataFrame([("http://m.win1.net/",), ("http://new.net/prize",), ("http://shop.net/b",)], "url string")
+    found = url_rules.matched_pages(pages, url_rules.mine_rules(bad.union(good))).collect()
+    assert {r.url for r in found} == {"http://m.win1.net/", "http://new.net/prize"}
