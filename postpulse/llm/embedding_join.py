@@ -50,19 +50,19 @@ def cell_links(vectors: DataFrame, threshold: float, folder: str, n_pivots: int
     """Links of ``vectors`` (vec_id, label, embedding) found cell by cell.
 
     Rows are (vec_id, n, reaches): how many others a vector links to within one block,
-    or a smaller id that it reaches there. One pivot comes with every 100,000 vectors,
-    from 8 to 256, taken from a sample of some 2,000.
+    or a smaller id that it reaches there. One pivot comes with every 16,000 vectors,
+    from 8 to 512, taken from a sample of some 2,000 to 4,000.
     """
     spark = vectors.sparkSession
     vectors = linkable(vectors).withColumn("size", F.size("embedding"))
     n = vectors.count()
-    pivots = {}
+    pivots, most = {}, n_pivots or min(512, max(8, n // 16_000))
     if n:
-        sample = vectors.select("size", "embedding").sample(min(1.0, 2000 / n), seed=1).limit(4000).toPandas()
+        sample = vectors.select("size", "embedding").sample(min(1.0, max(2000, 8 * most) / n), seed=1).limit(5000).toPandas()
         for size, rows in sample.groupby("size"):
-            pivots[size] = choose_pivots(unit_rows(rows["embedding"].tolist()), n_pivots or min(256, max(8, n // 100_000)))
+            pivots[size] = choose_pivots(unit_rows(rows["embedding"].tolist()), most)
     shipped = spark.sparkContext.broadcast(pivots)
-    bound = 2 * np.arccos(threshold) + 1e-9
+    bound = 2 * np.arccos(threshold) + 1e-6  # arccos loses half of the digits near 1.
 
     @F.pandas_udf("array<int>")
     def cells(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
