@@ -10,14 +10,14 @@ distinct word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.llm.words import WordMemory, hash_words, in_slices, letters, mix, sums_by_text
+from postpulse.llm.words import CHARS_SPLIT_AT_ONCE, WordMemory, hash_words, in_slices, letters, mix, sums_by_text
 
 GRAMS = (3, 4, 5)
 
@@ -121,6 +121,10 @@ class SubwordClassifier:
         scores = np.exp(scores - scores.max(axis=1, keepdims=True))
         return scores / scores.sum(axis=1, keepdims=True), sizes
 
+    def in_parts(self, texts: Iterable[str | None], memory: WordMemory) -> list[tuple[np.ndarray, np.ndarray]]:
+        """As ``probabilities``, a bounded number of characters at a time; null is the empty text."""
+        return [self.probabilities(part, memory) for part in in_slices(texts, CHARS_SPLIT_AT_ONCE)]
+
 
 def train(
     docs: DataFrame, labels: DataFrame, n_classes: int, sample_rows: int = 4000, longest_text: int = 20_000
@@ -147,7 +151,7 @@ def classify(spark: SparkSession, text: Column, model: SubwordClassifier) -> Col
         model = shipped.value
         memory = WordMemory(model.describe)
         for texts in batches:
-            parts = [model.probabilities(part, memory) for part in in_slices(texts)]
+            parts = model.in_parts(texts, memory)
             yield pd.DataFrame(
                 {
                     "probabilities": [row for found, _ in parts for row in found],

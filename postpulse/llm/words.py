@@ -8,6 +8,8 @@ from itertools import chain
 import numpy as np
 
 CHARS_AT_ONCE = 4_000_000
+#: For texts that are split into lists of words, which take many times the memory of their letters.
+CHARS_SPLIT_AT_ONCE = 1_000_000
 
 
 def mix(x: np.ndarray) -> np.ndarray:

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import tracemalloc
 import zlib
 from itertools import combinations
 
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from postpulse.llm import mixing, near_duplicates, quality, shuffled_shards, simhash
+from postpulse.llm.subwords import SubwordClassifier
 from postpulse.llm.words import WordMemory, hash_words
 from postpulse.session import run_folder
 
@@ -253,3 +255,20 @@ def test_fingerprints_of_many_empty_texts(spark):
     found = simhash.edited_fingerprints(rows, parts=3)
     assert found.count() == 40_000
     assert found.select("fingerprint", "edited_fingerprint", "n_chars").distinct().count() == 1
+
+
+def test_classifying_many_texts_takes_bounded_memory():
+    """Four times the texts need hardly more memory, and each text's result is its own."""
+    rng = random.Random(4)
+    texts = [words(rng, 250) for _ in range(4000)]
+    model = SubwordClassifier.fit(texts[:20], np.arange(20) % 2, 2, buckets=1 << 12)
+    peaks = []
+    for some in (texts[:1000], texts):
+        tracemalloc.start()
+        found = model.in_parts(some, WordMemory(model.describe))
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+        assert sum(len(sizes) for _, sizes in found) == len(some)
+    assert peaks[1] < 1.5 * peaks[0]
+    alone = model.probabilities(texts[-1:], WordMemory(model.describe))[0]
+    assert np.allclose(found[-1][0][-1], alone[0])
