@@ -16,11 +16,11 @@ from hashlib import sha256
 from os.path import commonprefix
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postpulse.llm.words import CHARS_SPLIT_AT_ONCE, in_slices
 from postpulse.llm.wordwise import Vocabulary, WordwiseEncoder, library_splitter, read_tokenizer, vocabulary
 
 
@@ -30,26 +30,19 @@ class TrieEncoder:
     def __init__(self, vocabulary: Vocabulary):
         ids = vocabulary.ids
         self.rank = {}
-        parts = {}
+        # The two tokens that a token is merged from, and that merge.
+        self.parts = parts = {}
         for order, (left, right) in enumerate(vocabulary.merges):
             pair = (ids[left], ids[right])
             self.rank[pair] = order
             parts.setdefault(ids[left + right], (*pair, order))
-        never = len(vocabulary.merges)
-        # The tokens at a token's right (left) edge, from the token itself down to one byte,
-        # each with the merge that ends it.
-        self.right_edge = {}
-        self.left_edge = {}
         usable = {}
         for token, i in sorted(ids.items(), key=lambda entry: parts.get(entry[1], (0, 0, -1))[2]):
-            self.right_edge[i] = self.left_edge[i] = [(i, never)]
             if i not in parts:
                 if len(token) == 1:
                     usable[i] = token
                 continue
             left, right, order = parts[i]
-            self.right_edge[i] = [(i, never), (right, order), *self.right_edge[right][1:]]
-            self.left_edge[i] = [(i, never), (left, order), *self.left_edge[left][1:]]
             if left in usable and right in usable and self._stay_apart(left, right, order):
                 usable[i] = token
         self.code = {i: i.to_bytes(4, "little") for i in usable}
@@ -76,14 +69,23 @@ class TrieEncoder:
             self.endings[found] = [(n, i) for n, i in ends if i is not None]
         return found
 
+    def _edge(self, token: int, side: int) -> Iterator[tuple[int, int]]:
+        """The tokens at a token's left (0) or right (1) edge, from itself down to one byte, each with the merge that ends it."""
+        ends = len(self.rank)
+        while True:
+            yield token, ends
+            if token not in self.parts:
+                return
+            ends, token = self.parts[token][2], self.parts[token][side]
+
     def _stay_apart(self, left: int, right: int, until: int) -> bool:
         """Whether no merge before ``until`` joins the facing edges of two neighbours.
 
         Equal merges run from the left, so one that ends the left edge comes first.
         """
-        rank = self.rank
-        for a, a_ends in self.right_edge[left]:
-            for b, b_ends in self.left_edge[right]:
+        rank, right_side = self.rank, [*self._edge(right, 0)]
+        for a, a_ends in self._edge(left, 1):
+            for b, b_ends in right_side:
                 merge = rank.get((a, b))
                 if merge is not None and merge < until and merge < a_ends and merge <= b_ends:
                     return False
@@ -126,17 +128,23 @@ class TrieEncoder:
 @lru_cache(maxsize=2)
 def text_encoder(tokenizer_json: str) -> WordwiseEncoder:
     """One encoder per Python worker, as its trie takes a while to build."""
-    known = vocabulary(tokenizer_json)
+    known = Vocabulary(tokenizer_json)  # Not the kept one: the encoder needs few of its parts later on.
     trie = TrieEncoder(known)
     return WordwiseEncoder(
         lambda pieces: trie.encode([p.encode() for p in pieces]),
         known.special,
         library_splitter(tokenizer_json),
         remembered=300_000,
-        chars_at_once=1_000_000,
+        chars_at_once=CHARS_SPLIT_AT_ONCE,
     )
 
 
+def encode_portions(texts: pa.Array, encoder: WordwiseEncoder) -> Iterator[pa.Array]:
+    """The ids of each text, in arrays for a bounded number of characters, so that no more of them are held at once."""
+    for some in in_slices((text.as_py() for text in texts), CHARS_SPLIT_AT_ONCE):
+        yield pa.array(encoder.encode(some), pa.binary())
+
+
 def encode_column(spark: SparkSession, text: Column, tokenizer_json: str) -> Column:
     """Token ids of a text as binary: little-endian unsigned 32-bit integers.
 
@@ -145,11 +153,11 @@ def encode_column(spark: SparkSession, text: Column, tokenizer_json: str) -> Col
     """
     shipped = spark.sparkContext.broadcast(tokenizer_json)
 
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("binary")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = text_encoder(shipped.value)
         for texts in batches:
-            yield pd.Series(list(encoder.encode_all(texts)), dtype=object)
+            yield from encode_portions(texts, encoder)
         encoder.pieces = {}  # Workers outlive their tasks; the words of one shouldn't pile up.
 
     return encode(text)
@@ -172,11 +180,11 @@ def decode_column(spark: SparkSession, ids: Column, tokenizer_json: str) -> Colu
     """The text of binary token ids; bytes that aren't UTF-8 become U+FFFD, null stays null."""
     shipped = spark.sparkContext.broadcast(tokenizer_json)
 
-    @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("string")
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = token_texts(shipped.value)
         for batch in batches:
-            yield pd.Series([None if x is None else decode_ids(x, tokens) for x in batch], dtype=object)
+            yield pa.array([decode_ids(x.as_py(), tokens) if x.is_valid else None for x in batch], pa.string())
 
     return decode(ids)
 

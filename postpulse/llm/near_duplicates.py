@@ -56,7 +56,7 @@ def signatures(docs: DataFrame, width: int, bands: int, rows: int) -> DataFrame:
         memory = WordMemory(hash_words)
         for batch in batches:
             ids, at = batch.column(0), 0
-            for texts in in_slices(batch.column(1).to_pylist(), CHARS_SPLIT_AT_ONCE):
+            for texts in in_slices((text.as_py() for text in batch.column(1)), CHARS_SPLIT_AT_ONCE):
                 words, sizes = memory.look_up(texts)
                 place = (np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)).astype(np.uint64)
                 full = sizes > 0
@@ -82,7 +82,7 @@ def gram_sets(docs: DataFrame, width: int) -> DataFrame:
         memory = WordMemory(hash_words)
         for batch in batches:
             ids, at = batch.column(0), 0
-            for texts in in_slices(batch.column(1).to_pylist(), CHARS_SPLIT_AT_ONCE):
+            for texts in in_slices((text.as_py() for text in batch.column(1)), CHARS_SPLIT_AT_ONCE):
                 hashes, counts = shingles(*memory.look_up(texts), width)
                 sets = [np.unique(part).tobytes() for part in np.split(hashes, np.cumsum(counts)[:-1])]
                 yield pa.RecordBatch.from_arrays([ids.slice(at, len(texts)), pa.array(sets, pa.binary())], ["doc_id", "grams"])

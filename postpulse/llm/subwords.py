@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -146,17 +146,14 @@ def classify(spark: SparkSession, text: Column, model: SubwordClassifier) -> Col
     """A struct of the class ``probabilities`` of a whole text and its ``n_words``."""
     shipped = spark.sparkContext.broadcast(model)
 
-    @F.pandas_udf("probabilities array<double>, n_words long")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("probabilities array<double>, n_words long")
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = shipped.value
         memory = WordMemory(model.describe)
-        for texts in batches:
-            parts = model.in_parts(texts, memory)
-            yield pd.DataFrame(
-                {
-                    "probabilities": [row for found, _ in parts for row in found],
-                    "n_words": [int(n) for _, sizes in parts for n in sizes],
-                }
-            )
+        for batch in batches:
+            parts = model.in_parts((text.as_py() for text in batch), memory)
+            probabilities = pa.array([row for found, _ in parts for row in found], pa.list_(pa.float64()))
+            n_words = pa.array([n for _, sizes in parts for n in sizes], pa.int64())
+            yield pa.StructArray.from_arrays([probabilities, n_words], ["probabilities", "n_words"])
 
     return score(text)

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -63,6 +64,21 @@ def test_round_trip_and_odd_rows(spark, path, library):
     assert bpe.encoding_digests(docs.limit(0), path).count() == 0
 
 
+def test_encoding_many_texts_takes_bounded_memory():
+    """Four times the texts need hardly more memory, as ids leave in portions. The words and their ids are made up."""
+    rng = random.Random(4)
+    texts = pa.array([" ".join(40 * chr(rng.randrange(97, 123)) for _ in range(120)) for _ in range(2000)])
+    encoder = wordwise.WordwiseEncoder(lambda pieces: [piece.encode("utf-32-le") for piece in pieces], {}, str.split)
+    peaks = []
+    for some in (texts[:500], texts):
+        tracemalloc.start()
+        sizes = [len(ids) for part in bpe.encode_portions(some, encoder) for ids in part.to_pylist()]
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+        assert sizes == [4 * len(text) for text in some.to_pylist()]
+    assert peaks[1] < 1.3 * peaks[0]
+
+
 def test_token_file_gives_any_token():
     rng = np.random.default_rng(1)
     ids = np.where(rng.random(5000) < 0.3, rng.integers(0, 256, 5000), rng.integers(0, 1 << 20, 5000)).astype("<u4")
